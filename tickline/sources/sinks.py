@@ -53,7 +53,8 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
     The schema keeps partition values as strings, so a ticker such as '007'
     is not turned into the number 7.
     """
-    return spark.read.schema(schema).parquet(dataset_path(root, name))
+    df = spark.read.schema(schema).parquet(dataset_path(root, name))
+    return df.select(*schema.fieldNames())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
