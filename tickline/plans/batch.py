@@ -260,3 +260,80 @@ def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
     j = j.select(F.least("_sa", "_sb").alias("sector_a"), F.greatest("_sa", "_sb").alias("sector_b"), "correlation")
     return j.groupBy("sector_a", "sector_b").agg(F.count(F.lit(1)).alias("pairs"),
                                                  F.avg("correlation").alias("mean_correlation"))
+
+
+# Graphs, sketches and learning
+
+CLUSTER_MIN_N = 30
+CLUSTER_MIN_CORRELATION = 0.35
+QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
+QUANTILE_ACCURACY = 1000  # rank error at most 1/1000 of a ticker's returns
+DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-ticker sketch
+LOOKUP_SUPPORT = 0.01
+LOOKUP_ERROR = 0.001
+SKETCH_DIMS = 256
+FACTOR_COMPONENTS = 3
+SECTOR_NEIGHBOURS = 5
+REGIMES = 3
+
+
+def correlation_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tickline.operators.graph import correlation_clusters as clusters
+    md = MarketData(spark, root)
+    pairs = correlation.correlation_matrix(md.aligned, ordered=False)
+    symbols = md.clean.select("symbol").distinct()
+    return clusters(symbols, pairs, CLUSTER_MIN_N, CLUSTER_MIN_CORRELATION)
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    r = MarketData(spark, root).returns.where(F.col("returns").isNotNull())
+    agg = r.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"),
+                                  F.percentile_approx("returns", QUANTILES, QUANTILE_ACCURACY).alias("_q"))
+    names = ["q01", "q25", "q50", "q75", "q99"]
+    return agg.select("symbol", "n", *[F.get("_q", i).alias(n) for i, n in enumerate(names)])
+
+
+def approx_daily_active_symbols(spark: SparkSession, root: str) -> DataFrame:
+    rows = MarketData(spark, root).minute_bars.where(F.col("time").isNotNull())
+    return rows.groupBy(F.to_date("time").alias("date")).agg(
+        F.approx_count_distinct(strip_csv("file_name"), DISTINCT_RSD).alias("symbols"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def approx_lookup_top_tickers(spark: SparkSession, root: str) -> DataFrame:
+    from tickline.operators.sketches import heavy_hitters
+    from tickline.functions.columns import ticker_key
+    req = MarketData(spark, root).lookup_requests
+    typed = req.where(F.col("text").isNotNull() & (F.col("text") != "")).select(ticker_key("text").alias("symbol"))
+    hh = heavy_hitters(typed, "symbol", LOOKUP_SUPPORT, LOOKUP_ERROR)
+    return hh.select(F.col("key").alias("symbol"), F.col("estimate").alias("requests_estimate"))
+
+
+def approx_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated correlation of every pair's filled aligned returns, from per-ticker sketches."""
+    from tickline.operators.sketches import projection_sketches, sketch_correlations
+    md = MarketData(spark, root)
+    values = md.aligned.select("time", "symbol", F.col("returns").alias("value"))
+    sketches = projection_sketches(values, md.timeline, SKETCH_DIMS)
+    return sketch_correlations(sketches)
+
+
+def return_factors(spark: SparkSession, root: str) -> DataFrame:
+    from tickline.operators.factors import principal_components
+    md = MarketData(spark, root)
+    values = md.aligned.select("time", "symbol", F.col("returns").alias("value"))
+    return principal_components(spark, values, md.timeline, md.symbols, FACTOR_COMPONENTS)
+
+
+def predict_sector_from_returns(spark: SparkSession, root: str) -> DataFrame:
+    from tickline.operators.learning import predict_sectors
+    from tickline.sources.companies import sector_of
+    md = MarketData(spark, root)
+    pairs = correlation.correlation_matrix(md.aligned)
+    return predict_sectors(pairs, sector_of(md.listings), md.clean.select("symbol").distinct(), SECTOR_NEIGHBOURS,
+                           STRONG_PAIR_MIN_N)
+
+
+def return_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tickline.operators.learning import daily_features, regime_clusters
+    return regime_clusters(daily_features(MarketData(spark, root).clean), REGIMES)
