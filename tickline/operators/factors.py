@@ -14,10 +14,10 @@ def cross_products(values: DataFrame) -> DataFrame:
     take part; the aggregate's partial half runs before the shuffle.
     """
     v = values.where(F.col("value").isNotNull() & (F.col("value") != 0)).select("time", "symbol", "value")
-    a = v.select("time", F.col("symbol").alias("a"), F.col("value").alias("_x"))
-    b = v.select("time", F.col("symbol").alias("b"), F.col("value").alias("_y"))
-    return a.join(b, "time").where(F.col("a") <= F.col("b")).groupBy("a", "b") \
-            .agg(F.sum(F.col("_x") * F.col("_y")).alias("sxy"))
+    a, b = v.alias("a"), v.alias("b")
+    pairs = a.join(b, F.col("a.time") == F.col("b.time")).where(F.col("a.symbol") <= F.col("b.symbol"))
+    return pairs.groupBy(F.col("a.symbol").alias("a"), F.col("b.symbol").alias("b")) \
+                .agg(F.sum(F.col("a.value") * F.col("b.value")).alias("sxy"))
 
 
 def principal_components(spark: SparkSession, values: DataFrame, timeline: DataFrame, symbols: list[str],

@@ -185,7 +185,7 @@ def timeline_gaps(spark: SparkSession, root: str) -> DataFrame:
 def asof_reference_close(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
     left = md.clean.select("symbol", "time", "close")
-    right = md.clean.where(F.col("symbol") == F.lit(md.reference_symbol)).select("time", "close")
+    right = md.reference_clean.select("time", "close")
     joined = asof.asof_join_forward(left, right, md.tolerance_seconds, right_cols={"close": "ref_close"},
                                     match_time="ref_time")
     return joined.select("symbol", "time", "close", "ref_time", "ref_close")
@@ -194,7 +194,7 @@ def asof_reference_close(spark: SparkSession, root: str) -> DataFrame:
 def exact_reference_close(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
     left = md.clean.select("symbol", "time", "close")
-    right = md.clean.where(F.col("symbol") == F.lit(md.reference_symbol)).select("time", "close")
+    right = md.reference_clean.select("time", "close")
     joined = asof.join_on_time(left, right, right_cols={"close": "ref_close"})
     return joined.select("symbol", "time", "close", "matched", "ref_close")
 

@@ -74,11 +74,23 @@ class MarketData:
     def reference_file(self) -> str | None:
         return self.reference[0] if self.reference else None
 
+    def reference_rows(self) -> DataFrame:
+        """Raw rows of the reference ticker; the file-name filter reaches the parquet reader."""
+        sym = self.reference_symbol
+        names = [sym + ".csv", sym] if sym is not None else []
+        return self.minute_bars.where(F.col("file_name").isin(names)).where(strip_csv("file_name") == F.lit(sym))
+
+    @cached_property
+    def reference_clean(self) -> DataFrame:
+        """Clean bars of the reference ticker alone."""
+        return clean.clean_bars(self.reference_rows())
+
     @cached_property
     def timeline(self) -> DataFrame:
+        """Distinct bar times of the reference ticker (its clean-bar times)."""
         if self.reference is None:
             return self.spark.createDataFrame([], "time timestamp_ntz")
-        return align.reference_timeline(self.clean, self.reference_symbol)
+        return self.reference_rows().where(F.col("time").isNotNull()).select("time").distinct()
 
     @cached_property
     def aligned(self) -> DataFrame:
