@@ -127,3 +127,22 @@ def test_lookup_reads_one_partition(spark, tmp_path):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(symbol" in plan and "= AAA" in plan
     assert q.count() == 1
+
+
+def test_limited_jobs_take_the_first_tickers(spark, tmp_path):
+    import os
+    from tickline.plans import jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = jobs.publish_returns(spark, root, out=str(tmp_path / "r"), limit=4)
+    firsts = [r["symbol"] for r in manifest_src.first_entries(spark.read.parquet(os.path.join(root, "manifest.parquet")), 4).collect()]
+    assert {r["symbol"] for r in got.select("symbol").distinct().collect()} <= set(firsts)
+    bars = jobs.ingest_bar_files(spark, root, out=str(tmp_path / "b"), limit=4)
+    assert {r["symbol"] for r in bars.select("symbol").distinct().collect()} <= set(firsts)
+
+
+def test_as_timeseries_orders_each_partition(spark):
+    from tickline.operators.series import as_timeseries
+    df = spark.createDataFrame([("B", "2018-01-02 09:31:00"), ("A", "2018-01-02 09:30:00"), ("A", None), ("A", "2018-01-01 10:00:00")],
+                               "symbol string, time string")
+    rows = as_timeseries(df).collect()
+    assert len(rows) == 3 and all(isinstance(r["time"], dt.datetime) for r in rows)

@@ -24,6 +24,17 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(present)
 
 
+def as_timeseries(df: DataFrame, time_col: str = "time", by: str = "symbol") -> DataFrame:
+    """A table as time-ordered series: time cast to timestamp_ntz, NULL times dropped.
+
+    Rows are range-partitioned on (symbol, time) and sorted within partitions,
+    so each partition holds a contiguous stretch of one or more series in time
+    order, and a long series is spread over several partitions.
+    """
+    timed = df.withColumn(time_col, F.col(time_col).try_cast("timestamp_ntz")).where(F.col(time_col).isNotNull())
+    return timed.repartitionByRange(by, time_col).sortWithinPartitions(by, time_col)
+
+
 def close_series(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "time", "close")
 

@@ -84,7 +84,8 @@ def bar_returns(spark: SparkSession, root: str) -> DataFrame:
 def first_four_returns(spark: SparkSession, root: str) -> DataFrame:
     """Closes and returns of the first four manifest tickers: the project's live entry point."""
     md = MarketData(spark, root)
-    chosen = manifest_src.first_entries(md.manifest, FIRST_TICKERS).select("file_name").distinct()
+    # At most FIRST_TICKERS rows, so broadcasting them is safe.
+    chosen = F.broadcast(manifest_src.first_entries(md.manifest, FIRST_TICKERS).select("file_name").distinct())
     rows = md.minute_bars.join(chosen, "file_name", "left_semi")
     bars = clean.clean_bars(rows)
     return bars.select("symbol", "time", "close", bar_return().alias("returns"))

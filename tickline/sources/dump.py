@@ -76,3 +76,8 @@ def list_symbols(parsed: DataFrame) -> DataFrame:
     """Distinct tickers of the dump, the series file each would go to, and their line count."""
     return parsed.groupBy("symbol").agg(F.count(F.lit(1)).alias("lines")) \
                  .select("symbol", F.concat("symbol", F.lit(".csv")).alias("file_name"), "lines")
+
+
+def read_dump(spark: SparkSession, path: str, skip: int = 0) -> DataFrame:
+    """Read a dump text file and parse it: header skipped, then ``skip`` data lines, then typed rows."""
+    return parse_dump(read_dump_text(spark, path), skip)

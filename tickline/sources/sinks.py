@@ -62,3 +62,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def split_by_symbol(df: DataFrame, path: str, order: tuple[str, ...] = ("time",),
+                    time_format: str = "yyyy-MM-dd HH:mm:ss") -> str:
+    """Write one CSV folder per ticker (``symbol=<T>``), with a header, rows in ``order``.
+
+    Rows are range-partitioned on (symbol, order), so a large ticker is written
+    by several tasks whose part files follow each other in order.
+    """
+    cols = [c for c in order if c in df.columns]
+    df.repartitionByRange("symbol", *cols).sortWithinPartitions("symbol", *cols) \
+      .write.mode("overwrite").partitionBy("symbol").option("header", True) \
+      .option("timestampNTZFormat", time_format).csv(path)
+    return path
