@@ -172,3 +172,27 @@ def test_asof_plan_has_no_nested_loop(spark):
     rets = spark.createDataFrame([("X", at(0), 1.0)], "symbol string, time timestamp_ntz, returns double")
     plan = align.align_returns(timeline, rets)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_blocked_correlation_equals_pairwise_join(spark, scale):
+    from tests.helpers import assert_frames_match, data_root
+    from tickline.plans.market import MarketData
+    md = MarketData(spark, data_root(scale))
+    want = correlation.correlation_matrix(md.aligned).toPandas()
+    got = correlation.correlation_matrix_blocked(md.aligned, block_size=7, chunk_times=500).toPandas()
+    assert_frames_match(got, want, ["symbol", "other"], rel=1e-7, abs_tol=1e-9)
+
+
+def test_blocked_correlation_fixture(spark):
+    x = [1.0, 2.0, 3.0, 4.0]
+    others = {"B": [2, 4, 6, 8], "C": [4, 3, 2, 1], "D": [1, 3, 2, 4], "E": [1, 3, 2, None], "F": [5, 5, 5, 5]}
+    rows = [("A", at(i), v) for i, v in enumerate(x)]
+    for s, vals in others.items():
+        rows += [(s, at(i), None if v is None else float(v)) for i, v in enumerate(vals)]
+    aligned = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, returns double")
+    got = {(r["symbol"], r["other"]): (r["n"], r["correlation"]) for r in
+           correlation.correlation_matrix_blocked(aligned, block_size=2, chunk_times=3).collect()}
+    assert got[("A", "B")][0] == 4 and math.isclose(got[("A", "B")][1], 1.0)
+    assert math.isclose(got[("A", "D")][1], 0.8) and math.isclose(got[("E", "A")][1], 0.5)
+    assert got[("A", "F")] == (4, None)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label every node with the least node of its connected group: (node, component).
@@ -14,6 +16,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     rounds that takes (``max_rounds`` only guards against a caller's mistake).
     Labels are checkpointed each round so the plan does not grow.
     """
+    checkpoint_root(nodes.sparkSession)
     both = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("component")).distinct().checkpoint()
