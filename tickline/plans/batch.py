@@ -338,3 +338,18 @@ def predict_sector_from_returns(spark: SparkSession, root: str) -> DataFrame:
 def return_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
     from tickline.operators.learning import daily_features, regime_clusters
     return regime_clusters(daily_features(MarketData(spark, root).clean), REGIMES)
+
+
+VOLATILITY_MINUTES = 30
+
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 30-minute volatility of each ticker's bar returns, at every clean bar."""
+    from tickline.operators.risk import rolling_volatility as vol
+    return vol(MarketData(spark, root).clean, VOLATILITY_MINUTES)
+
+
+def return_drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Largest intraday fall of each ticker's close from its running peak, per day."""
+    from tickline.operators.risk import daily_drawdowns
+    return daily_drawdowns(MarketData(spark, root).clean)
