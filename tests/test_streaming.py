@@ -100,3 +100,23 @@ def test_lookup_answers_once_per_request(spark, tmp_path):
     run_to_end(feeds.lookup_answers(spark, landing, manifest, out))
     got = {r["request_id"]: (r["symbol"], r["known"]) for r in spark.read.parquet(os.path.join(out, "lookup_answers")).collect()}
     assert got == {1: ("Q", False), 2: ("QIDX", True), 3: (None, False), 4: ("STRASSE", True)}
+
+
+def _parquet_files(path):
+    found = {}
+    for folder, _, names in os.walk(path):
+        for n in names:
+            if n.endswith(".parquet"):
+                full = os.path.join(folder, n)
+                found[full] = os.stat(full).st_mtime_ns
+    return found
+
+
+def test_redelivered_rows_rewrite_nothing(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, BATCHES[:1])
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    before = _parquet_files(os.path.join(out, "bars"))
+    land(spark, landing, [BATCHES[0]], start=1)  # the same rows delivered again
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    assert _parquet_files(os.path.join(out, "bars")) == before

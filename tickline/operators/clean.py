@@ -63,3 +63,14 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cols = ["symbol", "time", "open", "high", "low", "close", "volume", "ingested_at"]
     return latest_rows(current.select(*cols).unionByName(incoming.select(*cols))).select(*cols)
+
+
+def winning_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming clean rows that would change ``current``: new keys, or rows beating the stored one.
+
+    A repeat of a stored row (same landing time and values) does not win, so
+    re-delivered history leaves the stored partitions alone.
+    """
+    stored = current.select("symbol", "time", F.struct(*WINNER_FIELDS).alias("_cur"))
+    joined = incoming.join(stored, ["symbol", "time"], "left")
+    return joined.where(F.col("_cur").isNull() | (F.struct(*WINNER_FIELDS) > F.col("_cur"))).drop("_cur")

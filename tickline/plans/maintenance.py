@@ -71,8 +71,8 @@ def upsert_late_bars(spark: SparkSession, out: str, batch_rows: DataFrame) -> Da
 
     New (symbol, time) keys are inserted; an existing bar is replaced when the
     new row landed later (ties to the greater close, then volume). Only the
-    partitions of symbols in the batch are read and rewritten, and merging the
-    same batch again changes nothing.
+    partitions of symbols in the batch are read, only those where a row wins
+    are rewritten, and merging the same batch again changes nothing.
     """
     checkpoint_root(spark)
     incoming = clean.clean_bars(batch_rows, with_ingested=True)
@@ -80,7 +80,9 @@ def upsert_late_bars(spark: SparkSession, out: str, batch_rows: DataFrame) -> Da
     path = sinks.dataset_path(out, "bars")
     if sinks.exists(spark, path):
         current = sinks.read_published(spark, out, "bars", BARS_WITH_LANDING).join(touched, "symbol", "left_semi")
-        merged = clean.merge_latest(current, incoming)
+        winners = clean.winning_rows(current, incoming).checkpoint()
+        changed = winners.select("symbol").distinct()
+        merged = clean.merge_latest(current.join(changed, "symbol", "left_semi"), winners)
     else:
         merged = incoming
     sinks.publish_table(merged.checkpoint(), out, "bars")

@@ -61,16 +61,20 @@ def read_upserted_bars(spark: SparkSession, out: str, name: str = "bars") -> Dat
 def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars") -> None:
     """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by (symbol, date).
 
-    Only the (symbol, date) partitions the rows touch are read and rewritten.
-    The merged rows are checkpointed first: the write replaces partitions of
-    the very folder the merge reads from.
+    Only (symbol, date) partitions where an incoming row beats the stored one
+    are rewritten; repeats of stored rows change nothing. The merged rows are
+    checkpointed first, because the write replaces partitions of the folder
+    the merge reads from.
     """
     checkpoint_root(spark)
     incoming = incoming.withColumn("date", F.to_date("time"))
     touched = incoming.select("symbol", "date").distinct()
     current = read_upserted_bars(spark, out, name).withColumn("date", F.to_date("time")) \
         .join(touched, ["symbol", "date"], "left_semi")
-    merged = clean.merge_latest(current, incoming).withColumn("date", F.to_date("time")).checkpoint()
+    winners = clean.winning_rows(current, incoming).checkpoint()
+    changed = winners.select("symbol", "date").distinct()
+    kept = current.join(changed, ["symbol", "date"], "left_semi")
+    merged = clean.merge_latest(kept, winners).withColumn("date", F.to_date("time")).checkpoint()
     merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
           .partitionBy("symbol", "date").parquet(sinks.dataset_path(out, name))

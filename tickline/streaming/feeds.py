@@ -33,7 +33,8 @@ def lookup_answers(spark: SparkSession, landing: str, manifest: DataFrame, out:
 FETCHED_SCHEMA = T.StructType([T.StructField("time", T.TimestampNTZType()),
                                *[T.StructField(c, T.DoubleType()) for c in ["open", "high", "low", "close"]],
                                T.StructField("volume", T.LongType()), T.StructField("request_id", T.LongType()),
-                               T.StructField("requested_at", T.TimestampNTZType()), T.StructField("symbol", T.StringType())])
+                               T.StructField("requested_at", T.TimestampNTZType()), T.StructField("symbol", T.StringType()),
+                               T.StructField("date", T.DateType())])
 
 
 def read_fetched(spark: SparkSession, out: str) -> DataFrame:
@@ -53,6 +54,9 @@ def fetched_bars(spark: SparkSession, out: str) -> DataFrame:
 def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Turn landed responses into bars, upserting so the newest response per (symbol, time) wins.
 
+    The dataset is partitioned by (symbol, date), so a micro-batch rewrites
+    only the days its responses cover.
+
     Failed responses are written per micro-batch to ``fetch_failures``; a
     replayed micro-batch rewrites the same partitions with the same rows.
     """
@@ -65,15 +69,17 @@ def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | N
         checkpoint_root(spark)
         rows = fetch.response_bars(batch).where(F.col("time").isNotNull())
         cols = ["symbol", "time", "open", "high", "low", "close", "volume", "request_id", "requested_at"]
-        touched = rows.select("symbol").distinct()
-        current = read_fetched(spark, out).join(touched, "symbol", "left_semi").select(*cols)
+        rows = rows.withColumn("date", F.to_date("time"))
+        touched = rows.select("symbol", "date").distinct()
+        current = read_fetched(spark, out).join(touched, ["symbol", "date"], "left_semi").select(*cols)
         both = current.unionByName(rows.select(*cols))
         win = F.max(F.struct("requested_at", "request_id", "open", "high", "low", "close", "volume")).alias("_w")
         merged = both.groupBy("symbol", "time").agg(win).select(
             "symbol", "time", *[F.col(f"_w.{c}").alias(c) for c in
-                                ["open", "high", "low", "close", "volume", "request_id", "requested_at"]]).checkpoint()
-        merged.repartitionByRange("symbol", "time").sortWithinPartitions("symbol", "time") \
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol") \
+                                ["open", "high", "low", "close", "volume", "request_id", "requested_at"]]) \
+            .withColumn("date", F.to_date("time")).checkpoint()
+        merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "date") \
               .parquet(sinks.dataset_path(out, "fetched_bars"))
 
     writer = responses.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path(out, "fetched_bars"))
