@@ -58,13 +58,13 @@ def read_upserted_bars(spark: SparkSession, out: str, name: str = "bars") -> Dat
     return spark.read.schema(UPSERT_BARS_SCHEMA).parquet(path).select(*UPSERT_COLUMNS)
 
 
-def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars") -> None:
+def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars") -> DataFrame:
     """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by (symbol, date).
 
     Only (symbol, date) partitions where an incoming row beats the stored one
     are rewritten; repeats of stored rows change nothing. The merged rows are
     checkpointed first, because the write replaces partitions of the folder
-    the merge reads from.
+    the merge reads from. Returns the rows that won (checkpointed).
     """
     checkpoint_root(spark)
     incoming = incoming.withColumn("date", F.to_date("time"))
@@ -78,6 +78,7 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str =
     merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
           .partitionBy("symbol", "date").parquet(sinks.dataset_path(out, name))
+    return winners
 
 
 def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -221,7 +222,7 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
 
     Each micro-batch upserts its rows into ``bars`` (partitioned by symbol and
     date), then recomputes the alignment only for the timeline dates whose
-    matches its bars can change (a bar at time b serves timeline times in
+    matches the bars that changed can change (a bar at time b serves timeline times in
     [b - tolerance, b]), and replaces those date partitions.
     """
     raw = landing_stream(spark, landing, "minute_bars")
@@ -230,8 +231,9 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
     def refresh(batch: DataFrame, batch_id: int) -> None:
         rows = clean.standard_bars(batch).where(F.col("time").isNotNull())
         incoming = clean.latest_rows(rows).select(*UPSERT_COLUMNS)
-        upsert_bars(spark, incoming, out)
-        dates = incoming.select(F.explode(F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") - lag))))
+        # Only bars that changed the stored data can change alignments.
+        winners = upsert_bars(spark, incoming, out)
+        dates = winners.select(F.explode(F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") - lag))))
                                 .alias("date")).distinct()
         # Bars that can serve timeline times on those dates: the dates themselves and, for
         # times just before midnight, the first minutes of the next date.
