@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tickline.operators import align, asof, clean, correlation, series
 from tickline.operators.ordering import number_rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickline.functions.columns import bar_return
 
 
-def _ohlcv(group_cols: list) -> list:
+def _ohlcv() -> list:
     return [F.min_by("open", "time").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
             F.max_by("close", "time").alias("close"), F.sum("volume").cast("bigint").alias("volume"),
             F.count(F.lit(1)).alias("bars")]
@@ -22,7 +22,7 @@ def _ohlcv(group_cols: list) -> list:
 def daily_bars(bars: DataFrame) -> DataFrame:
     """(symbol, date, open, high, low, close, volume, bars) per calendar date of the bar time."""
     d = bars.withColumn("date", F.to_date("time"))
-    return d.groupBy("symbol", "date").agg(*_ohlcv(["symbol", "date"]))
+    return d.groupBy("symbol", "date").agg(*_ohlcv())
 
 
 def resample_bars(bars: DataFrame, minutes: int = 5) -> DataFrame:
@@ -32,7 +32,7 @@ def resample_bars(bars: DataFrame, minutes: int = 5) -> DataFrame:
     start = F.to_timestamp_ntz(F.date_format("time", "yyyy-MM-dd")) \
         + F.make_dt_interval(secs=(F.floor(secs / step) * step).cast("int"))
     w = bars.withColumn("window_start", start.cast("timestamp_ntz"))
-    return w.groupBy("symbol", "window_start").agg(*_ohlcv(["symbol", "window_start"]))
+    return w.groupBy("symbol", "window_start").agg(*_ohlcv())
 
 
 def vwap_daily(bars: DataFrame) -> DataFrame:

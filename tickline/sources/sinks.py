@@ -31,15 +31,6 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: tuple[str,
     return path
 
 
-def append_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    path = dataset_path(root, name)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write a whole small dataset, replacing any earlier one."""
     path = dataset_path(root, name)
