@@ -53,6 +53,7 @@ def test_manifest_text_keeps_file_order(spark, tmp_path):
 
 
 def test_dump_text_parse_and_skip(spark, tmp_path):
+    # Made-up dump with a junk line and a padded lower-case ticker.
     text = ("ticker,date,open,high,low,close,volume,extra\n"
             "AAA,2018-01-02 00:00:00,10,12,9,11,100,x\nAAA,2018-01-03 00:00:00,11,13,10,12,110,x\n"
             "BBB,2018-01-02 00:00:00,20,21,18,19,200,x\n# feed resumed\nAAA,2018-01-04 00:00:00,12,12,11,11,120,x\n"

@@ -19,6 +19,7 @@ def m(i, s=0):
     return T0 + dt.timedelta(minutes=i, seconds=s)
 
 
+# Made-up landed rows: repeats, a revision, a late row, a zero open and a row without time.
 BATCHES = [
     [("AAA.csv", m(0), 10.0, 11.0, 9.0, 10.5, 100.0, m(1)), ("AAA.csv", m(1), 10.5, 11.0, 10.0, 10.0, 50.0, m(2)),
      ("BBB.csv", m(0), 5.0, 5.0, 5.0, 5.0, None, m(2)), ("BBB.csv", None, 5.0, 5.0, 5.0, 5.0, 1.0, m(2))],
