@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpointed merges of long-running streams would otherwise pile up in the checkpoint folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen rows, latest bars, open windows) can outgrow memory; RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
