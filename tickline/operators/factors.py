@@ -34,16 +34,17 @@ def principal_components(spark: SparkSession, values: DataFrame, timeline: DataF
     if t < 2 or s == 0:
         return spark.createDataFrame([], "component int, symbol string, eigenvalue double, share double, loading double")
     index = {sym: i for i, sym in enumerate(symbols)}
-    sums = values.where(F.col("value").isNotNull()).groupBy("symbol").agg(F.sum("value").alias("sx")).collect()
+    # Both results are bounded by the number of tickers (squared), not by the data; Arrow carries them.
+    sums = values.where(F.col("value").isNotNull()).groupBy("symbol").agg(F.sum("value").alias("sx")).toPandas()
+    sums = sums[sums["symbol"].isin(list(index))]
     mean = np.zeros(s)
-    for r in sums:
-        if r["symbol"] in index:
-            mean[index[r["symbol"]]] = r["sx"] / t
+    mean[sums["symbol"].map(index).to_numpy()] = sums["sx"].to_numpy() / t
+    cp = cross_products(values).toPandas()
+    cp = cp[cp["a"].isin(list(index)) & cp["b"].isin(list(index))]
+    i, j = cp["a"].map(index).to_numpy(), cp["b"].map(index).to_numpy()
     sxy = np.zeros((s, s))
-    for r in cross_products(values).collect():
-        if r["a"] in index and r["b"] in index:
-            i, j = index[r["a"]], index[r["b"]]
-            sxy[i, j] = sxy[j, i] = r["sxy"]
+    sxy[i, j] = cp["sxy"].to_numpy()
+    sxy[j, i] = cp["sxy"].to_numpy()
     cov = (sxy - t * np.outer(mean, mean)) / (t - 1)
     evals, evecs = np.linalg.eigh(cov)
     order = np.argsort(evals)[::-1][: min(components, s)]

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
     # Checkpointed merges of long-running streams would otherwise pile up in the checkpoint folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
