@@ -147,7 +147,7 @@ def test_clean_bars_tie_rule(spark):
 def test_number_rows_spreads_a_hot_group(spark):
     pdf = pd.DataFrame({"g": ["HOT"] * 5000 + ["cold"] * 10, "t": list(range(5000)) + list(range(10))})
     df = spark.createDataFrame(pdf).repartition(7)
-    got = number_rows(df, ["t"], by=["g"]).toPandas()
+    got = number_rows(df, ["t"], by=["g"], split="t", buckets=9).toPandas()
     for g, grp in got.groupby("g"):
         assert sorted(grp["position"]) == list(range(1, len(grp) + 1))
         assert (grp.sort_values("t")["position"].to_numpy() == range(1, len(grp) + 1)).all()
@@ -195,3 +195,13 @@ def test_blocked_correlation_fixture(spark):
     assert got[("A", "B")][0] == 4 and math.isclose(got[("A", "B")][1], 1.0)
     assert math.isclose(got[("A", "D")][1], 0.8) and math.isclose(got[("E", "A")][1], 0.5)
     assert got[("A", "F")] == (4, None)
+
+
+def test_numbering_is_stable_after_a_shuffle(spark):
+    # Positions must stay consistent when Spark evaluates the plan more than once after a shuffle.
+    pdf = pd.DataFrame({"g": ["HOT"] * 20000 + ["cold"] * 50, "t": list(range(20000)) + list(range(50))})
+    df = spark.createDataFrame(pdf).repartition(13).groupBy("g", "t").count()
+    numbered = number_rows(df, ["t"], by=["g"], split="t", buckets=16)
+    pairs = numbered.alias("a").join(numbered.alias("b"), ["g", "position"])
+    assert pairs.count() == 20050
+    assert numbered.where("g = 'HOT' AND position = t + 1").count() == 20000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import parse_datetime, parse_double, parse_whole
-from tickline.operators.ordering import number_rows
+from tickline.operators.ordering import file_order, number_rows
 
 DUMP_FIELDS = 8  # ticker, date, open, high, low, close, volume, flag
 
@@ -20,7 +20,7 @@ def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"))
-    return number_rows(raw, ["_path", "_block", "_row"], name="line_no").select("line_no", "line")
+    return file_order(raw).select("line_no", "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def skip_lines(lines: DataFrame, n: int) -> DataFrame:
     """Drop the first ``n`` lines in line_no order, found by distributed numbering."""
     if n <= 0:
         return lines
-    return number_rows(lines, ["line_no"], name="_pos").where(F.col("_pos") > n).drop("_pos")
+    return number_rows(lines, ["line_no"], name="_pos", split="line_no").where(F.col("_pos") > n).drop("_pos")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import strip_csv, trim_space
-from tickline.operators.ordering import number_rows
+from tickline.operators.ordering import file_order, number_rows
 
 
 def manifest_entries(manifest: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
 def read_manifest(manifest: DataFrame) -> DataFrame:
     """Entries in file order: (position, file_name, symbol), position 1-based by line_no."""
     entries = manifest_entries(manifest)
-    return number_rows(entries, ["line_no"]).select("position", "file_name", "symbol")
+    return number_rows(entries, ["line_no"], split="line_no").select("position", "file_name", "symbol")
 
 
 def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +33,7 @@ def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("entry"))
-    return number_rows(raw, ["_path", "_block", "_row"], name="line_no").select("line_no", "entry")
+    return file_order(raw).select("line_no", "entry")
 
 
 def first_entries(manifest: DataFrame, n: int) -> DataFrame:
