@@ -147,3 +147,12 @@ def test_as_timeseries_orders_each_partition(spark):
                                "symbol string, time string")
     rows = as_timeseries(df).collect()
     assert len(rows) == 3 and all(isinstance(r["time"], dt.datetime) for r in rows)
+
+
+def test_read_bars_from_a_manifest_or_a_folder(spark, tmp_path):
+    for sym in ["AAA", "BBB"]:
+        (tmp_path / f"{sym}.csv").write_text("date,open,high,low,close,volume\n2018-01-02,1,1,1,1,10\n")
+    manifest = spark.createDataFrame([(0, "BBB.csv "), (1, ""), (2, "BBB.csv")], schema.MANIFEST)
+    listed = bar_files.read_bars(spark, str(tmp_path), manifest).collect()
+    assert [(r["symbol"], r["time"]) for r in listed] == [("BBB", dt.datetime(2018, 1, 2))]
+    assert bar_files.read_bars(spark, str(tmp_path)).count() == 2

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tickline.functions.columns import strip_csv
 from tickline.operators.series import normalize_columns
+from tickline.sources.manifest import listed_files
 
 _PRICE_NAMES = {
     "plain": ["open", "high", "low", "close", "volume"],
@@ -30,13 +31,22 @@ def dialect_schema(dialect: str) -> T.StructType:
                         + [T.StructField(n, T.DoubleType()) for n in names])
 
 
-def read_bars(spark: SparkSession, root: str, file_names: list[str], dialect: str = "plain") -> DataFrame:
-    """Scan the listed series files under ``root`` into (symbol, time, open, high, low, close, volume).
+def read_bars(spark: SparkSession, root: str, files: list[str] | DataFrame | None = None,
+              dialect: str = "plain") -> DataFrame:
+    """Scan series files under ``root`` into (symbol, time, open, high, low, close, volume).
 
+    ``files`` is a list of file names, a manifest (line_no, entry) whose
+    trimmed entries name the files, or None for every ``*.csv`` in ``root``.
     One scan covers every file; the symbol comes from each row's file name. A
     listed file that does not exist is an error. A bare date becomes midnight.
     """
-    paths = [os.path.join(root, f) for f in file_names]
+    if files is None:
+        paths = [os.path.join(root, "*.csv")]
+    else:
+        if isinstance(files, DataFrame):
+            # One name per listed file: a manifest-sized list.
+            files = sorted(r["file_name"] for r in listed_files(files).collect())
+        paths = [os.path.join(root, f) for f in files]
     raw = spark.read.schema(dialect_schema(dialect)).option("header", True) \
                .option("enforceSchema", False).option("mode", "PERMISSIVE").csv(paths)
     df = normalize_columns(raw.withColumn("_file", F.col("_metadata.file_name")))
