@@ -353,3 +353,8 @@ def return_drawdowns(spark: SparkSession, root: str) -> DataFrame:
     """Largest intraday fall of each ticker's close from its running peak, per day."""
     from tickline.operators.risk import daily_drawdowns
     return daily_drawdowns(MarketData(spark, root).clean)
+
+
+def correlation_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs whose correlation on the latest trading day departs from their correlation before it."""
+    return correlation.correlation_changes(MarketData(spark, root).aligned, min_n=STRONG_PAIR_MIN_N)
