@@ -194,11 +194,17 @@ def close_open_windows(spark: SparkSession, landing: str, out: str) -> DataFrame
     """At the end of a finite input, emit the windows the watermark has not yet closed.
 
     The stream has read everything, so nothing can still change these windows;
-    they are computed from the landed files and appended once.
+    they are computed once from the landed files and appended. The watermark
+    is global, so every window starting before the latest emitted one is
+    already out: only rows from that window on are read, a filter that reaches
+    the parquet reader.
     """
     path = sinks.dataset_path(out, "window_volume")
     emitted = spark.read.parquet(path).select("symbol", "window_start")
+    latest = emitted.select(F.max("window_start")).first()[0]
     rows = spark.read.schema(schema.MINUTE_BARS).parquet(landing)
+    if latest is not None:
+        rows = rows.where(F.col("time") >= F.lit(latest))
     remaining = window_volume_batch(rows).join(emitted, ["symbol", "window_start"], "left_anti")
     remaining.select("symbol", "window_start", "bars", "volume").write.mode("append").parquet(path + "_closed")
     return read_window_volume(spark, out)
