@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import bar_return, strip_csv
-from tickline.operators import align, asof, clean, correlation, coverage, lookup, quality, reconcile, rollups, series
+from tickline.functions.columns import bar_return, strip_csv, ticker_key
+from tickline.operators import (align, asof, clean, correlation, coverage, factors, graph, learning, lookup, quality,
+                                reconcile, risk, rollups, series, sketches)
 from tickline.plans.market import MarketData
 from tickline.sources import dump, fetch
 from tickline.sources import manifest as manifest_src
+from tickline.sources.companies import sector_of
 
 FIRST_TICKERS = 4  # the live entry point reads the first four manifest tickers
 LOOKUP_TICKER = "qidx"  # a ticker as a user might type it
@@ -251,7 +253,6 @@ def top_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.sources.companies import sector_of
     md = MarketData(spark, root)
     pairs = correlation.correlation_matrix(md.aligned, ordered=False).where(F.col("correlation").isNotNull())
     sectors = sector_of(md.listings)
@@ -279,11 +280,10 @@ REGIMES = 3
 
 
 def correlation_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.operators.graph import correlation_clusters as clusters
     md = MarketData(spark, root)
     pairs = correlation.correlation_matrix(md.aligned, ordered=False)
     symbols = md.clean.select("symbol").distinct()
-    return clusters(symbols, pairs, CLUSTER_MIN_N, CLUSTER_MIN_CORRELATION)
+    return graph.correlation_clusters(symbols, pairs, CLUSTER_MIN_N, CLUSTER_MIN_CORRELATION)
 
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -302,42 +302,35 @@ def approx_daily_active_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_lookup_top_tickers(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.operators.sketches import heavy_hitters
-    from tickline.functions.columns import ticker_key
     req = MarketData(spark, root).lookup_requests
     typed = req.where(F.col("text").isNotNull() & (F.col("text") != "")).select(ticker_key("text").alias("symbol"))
-    hh = heavy_hitters(typed, "symbol", LOOKUP_SUPPORT, LOOKUP_ERROR)
+    hh = sketches.heavy_hitters(typed, "symbol", LOOKUP_SUPPORT, LOOKUP_ERROR)
     return hh.select(F.col("key").alias("symbol"), F.col("estimate").alias("requests_estimate"))
 
 
 def approx_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Estimated correlation of every pair's filled aligned returns, from per-ticker sketches."""
-    from tickline.operators.sketches import projection_sketches, sketch_correlations
     md = MarketData(spark, root)
     values = md.aligned.select("time", "symbol", F.col("returns").alias("value"))
-    sketches = projection_sketches(values, md.timeline, SKETCH_DIMS)
-    return sketch_correlations(sketches)
+    sketched = sketches.projection_sketches(values, md.timeline, SKETCH_DIMS)
+    return sketches.sketch_correlations(sketched)
 
 
 def return_factors(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.operators.factors import principal_components
     md = MarketData(spark, root)
     values = md.aligned.select("time", "symbol", F.col("returns").alias("value"))
-    return principal_components(spark, values, md.timeline, md.symbols, FACTOR_COMPONENTS)
+    return factors.principal_components(spark, values, md.timeline, md.symbols, FACTOR_COMPONENTS)
 
 
 def predict_sector_from_returns(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.operators.learning import predict_sectors
-    from tickline.sources.companies import sector_of
     md = MarketData(spark, root)
     pairs = correlation.correlation_matrix(md.aligned)
-    return predict_sectors(pairs, sector_of(md.listings), md.clean.select("symbol").distinct(), SECTOR_NEIGHBOURS,
+    return learning.predict_sectors(pairs, sector_of(md.listings), md.clean.select("symbol").distinct(), SECTOR_NEIGHBOURS,
                            STRONG_PAIR_MIN_N)
 
 
 def return_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from tickline.operators.learning import daily_features, regime_clusters
-    return regime_clusters(daily_features(MarketData(spark, root).clean), REGIMES)
+    return learning.regime_clusters(learning.daily_features(MarketData(spark, root).clean), REGIMES)
 
 
 VOLATILITY_MINUTES = 30
@@ -345,14 +338,12 @@ VOLATILITY_MINUTES = 30
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 30-minute volatility of each ticker's bar returns, at every clean bar."""
-    from tickline.operators.risk import rolling_volatility as vol
-    return vol(MarketData(spark, root).clean, VOLATILITY_MINUTES)
+    return risk.rolling_volatility(MarketData(spark, root).clean, VOLATILITY_MINUTES)
 
 
 def return_drawdowns(spark: SparkSession, root: str) -> DataFrame:
     """Largest intraday fall of each ticker's close from its running peak, per day."""
-    from tickline.operators.risk import daily_drawdowns
-    return daily_drawdowns(MarketData(spark, root).clean)
+    return risk.daily_drawdowns(MarketData(spark, root).clean)
 
 
 def correlation_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,8 +84,6 @@ def ship_package(spark: SparkSession) -> None:
     per application on the driver and distributed with ``addPyFile``, as
     ``--py-files`` would.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
