@@ -205,3 +205,12 @@ def test_numbering_is_stable_after_a_shuffle(spark):
     pairs = numbered.alias("a").join(numbered.alias("b"), ["g", "position"])
     assert pairs.count() == 20050
     assert numbered.where("g = 'HOT' AND position = t + 1").count() == 20000
+
+
+def test_numbering_with_fixed_width_time_buckets(spark):
+    times = [at(i * 3600) for i in range(200)]  # 200 hours: several day buckets
+    df = spark.createDataFrame([("A", t) for t in times] + [("B", at(5))], "g string, time timestamp_ntz")
+    got = number_rows(df, ["time"], by=["g"], split="time", width=86400).toPandas()
+    a = got[got.g == "A"].sort_values("time")
+    assert list(a["position"]) == list(range(1, 201))
+    assert got[got.g == "B"]["position"].tolist() == [1]

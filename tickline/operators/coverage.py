@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import seconds_between
-from tickline.operators.ordering import next_in_order
+from tickline.operators.ordering import DAY_SECONDS, next_in_order
 
 
 def symbol_coverage(bars: DataFrame, aligned: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def symbol_coverage(bars: DataFrame, aligned: DataFrame, timeline: DataFrame) ->
 def timeline_gaps(timeline: DataFrame, tolerance_seconds: int = 120) -> DataFrame:
     """Consecutive timeline times further apart than the tolerance: (gap_start, gap_end, seconds)."""
     t = timeline.where(F.col("time").isNotNull()).select("time")
-    pairs = next_in_order(t, "time", ["time"], next_name="gap_end", split="time")
+    pairs = next_in_order(t, "time", ["time"], next_name="gap_end", split="time", width=DAY_SECONDS)
     gaps = pairs.where(F.col("gap_end").isNotNull()).select(F.col("time").alias("gap_start"), "gap_end")
     us = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
     return gaps.where(us > tolerance_seconds * 1_000_000).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import bar_return, pct_change
-from tickline.operators.ordering import next_in_order, number_rows
+from tickline.operators.ordering import DAY_SECONDS, next_in_order, number_rows
 
 NORMALIZED_NAMES = {
     "date": "time",
@@ -50,7 +50,7 @@ def series_order(rows: DataFrame) -> DataFrame:
     order = [F.col("time").asc(), F.col("ingested_at").asc(), F.col("close").asc_nulls_first(),
              F.col("open").asc_nulls_first(), F.col("high").asc_nulls_first(),
              F.col("low").asc_nulls_first(), F.col("volume").asc_nulls_first()]
-    numbered = number_rows(timed, order, by=["symbol"], name="seq", split="time")
+    numbered = number_rows(timed, order, by=["symbol"], name="seq", split="time", width=DAY_SECONDS)
     return numbered.select("symbol", "seq", "time", "open", "high", "low", "close", "volume", "ingested_at")
 
 
@@ -69,7 +69,7 @@ def close_to_close_returns(bars: DataFrame) -> DataFrame:
     """Percentage change of each close from the symbol's previous clean bar."""
     with_prev = next_in_order(bars.select("symbol", "time", "close",
                                           F.struct("time", "close").alias("_bar")),
-                              "_bar", ["time"], by=["symbol"], prev_name="_prev", split="time")
+                              "_bar", ["time"], by=["symbol"], prev_name="_prev", split="time", width=DAY_SECONDS)
     return with_prev.select(
         "symbol", "time", F.col("_prev.time").alias("prev_time"),
         pct_change("close", F.col("_prev.close")).alias("returns"))
