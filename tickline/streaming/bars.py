@@ -43,8 +43,9 @@ def dedupe_log(spark: SparkSession, landing: str, out: str, trigger: dict | None
     distance; revisions differ in some column and pass. The seen rows live in
     the checkpointed state store, so a restart does not let one through again.
     """
-    rows = clean.standard_bars(landing_stream(spark, landing, "minute_bars")).where(F.col("time").isNotNull())
-    result = rows.dropDuplicates(["symbol", "time", "open", "high", "low", "close", "volume", "ingested_at"])
+    raw = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
+    # Rows are compared as they landed, before any column is derived from them.
+    result = clean.standard_bars(raw.dropDuplicates(schema.MINUTE_BARS.fieldNames()))
     writer = result.writeStream.format("parquet").outputMode("append") \
                    .option("checkpointLocation", checkpoint_path(out, "bars_dedup")) \
                    .option("path", sinks.dataset_path(out, "bars_dedup"))
