@@ -214,3 +214,21 @@ def test_numbering_with_fixed_width_time_buckets(spark):
     a = got[got.g == "A"].sort_values("time")
     assert list(a["position"]) == list(range(1, 201))
     assert got[got.g == "B"]["position"].tolist() == [1]
+
+
+@pytest.mark.parametrize("name", ["align_returns", "series_order", "close_to_close_returns", "correlation_matrix"])
+def test_results_do_not_depend_on_partitioning(spark, name):
+    from tests.helpers import assert_frames_match, data_root
+    from tickline.plans import batch
+    root = data_root("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    frames = []
+    try:
+        for parts in ["3", "17"]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            frames.append(getattr(batch, name)(spark, root).toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    keys = {"align_returns": ["time", "symbol"], "series_order": ["symbol", "seq"],
+            "close_to_close_returns": ["symbol", "time"], "correlation_matrix": ["symbol", "other"]}[name]
+    assert_frames_match(frames[0], frames[1], keys, rel=1e-9, abs_tol=1e-12)
