@@ -232,3 +232,11 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     keys = {"align_returns": ["time", "symbol"], "series_order": ["symbol", "seq"],
             "close_to_close_returns": ["symbol", "time"], "correlation_matrix": ["symbol", "other"]}[name]
     assert_frames_match(frames[0], frames[1], keys, rel=1e-9, abs_tol=1e-12)
+
+
+def test_keyed_asof_equals_scan_form(spark):
+    left = spark.createDataFrame([("A", at(t), float(t)) for t in [0, 60, 200, 400, 600, 900]] + [("B", at(60), 1.0)],
+                                 "symbol string, time timestamp_ntz, close double")
+    scan = asof.asof_join_forward(left, _right(spark), 120, right_cols={"v": "v"}).collect()
+    keyed = asof.asof_join_forward(left, _right(spark), 120, right_cols={"v": "v"}, left_key=["symbol", "time"]).collect()
+    assert sorted(map(tuple, scan), key=repr) == sorted(map(tuple, keyed), key=repr)

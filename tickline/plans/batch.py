@@ -190,7 +190,7 @@ def asof_reference_close(spark: SparkSession, root: str) -> DataFrame:
     left = md.clean.select("symbol", "time", "close")
     right = md.reference_clean.select("time", "close")
     joined = asof.asof_join_forward(left, right, md.tolerance_seconds, right_cols={"close": "ref_close"},
-                                    match_time="ref_time")
+                                    match_time="ref_time", left_key=["symbol", "time"])
     return joined.select("symbol", "time", "close", "ref_time", "ref_close")
 
 
