@@ -17,7 +17,6 @@ def test_accuracy_on_documents_left_out_of_training(spark):
     rows = scored.join(chain.where(test), "doc_id").collect()
     toxic = [r["p_toxic"] >= toxicity.THRESHOLD for r in rows if r["toxic"] == 1]
     clean = [r["p_toxic"] >= toxicity.THRESHOLD for r in rows if r["toxic"] == 0]
-    print(len(toxic), sum(toxic), len(clean), sum(clean))
     assert len(toxic) > 60 and sum(toxic) > 0.85 * len(toxic)
     assert sum(clean) < 0.01 * len(clean)
 
