@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.storage import read_table
+from tickline.llm.storage import read_table, write_table
 from tickline.session import ship_package
 
 UNKNOWN = "und"
@@ -22,11 +21,12 @@ LONGEST_GRAM = 5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-frequencies per language of words, and of character n-grams by length."""
+    """Rows of log-frequencies per language, and the row of each known word and character n-gram."""
 
     languages: list[str]
-    words: dict[str, tuple[float, ...]]
-    grams: dict[str, tuple[float, ...]]
+    words: dict[str, int]
+    grams: dict[str, int]
+    log_frequencies: np.ndarray
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -34,12 +34,16 @@ def grams(word: str, n: int) -> list[str]:
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
-def log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, tuple[float, ...]]:
-    floor = np.log(totals + 0.5 * (len(counts) + 1))
-    return {k: tuple(np.log(c + 0.5) - floor) for k, c in counts.items()}
+def frequencies(counted: DataFrame, key: str, languages: list[str], min_count: int) -> pd.DataFrame:
+    """Log-frequency per language of every key seen at least ``min_count`` times."""
+    per_language = [F.coalesce(F.sum(F.when(F.col("lang") == k, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, k in enumerate(languages)]
+    found = counted.groupBy(key).agg(F.sum("n").alias("n"), *per_language).where(F.col("n") >= min_count).drop("n").toPandas()
+    counts = found.drop(columns=key).to_numpy(float)
+    logs = np.log(counts + 0.5) - np.log(counts.sum(0) + 0.5 * (len(counts) + 1))
+    return pd.DataFrame(logs, index=found[key])
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 4000, min_count: int = 2) -> LanguageModel:
+def fit(labelled: DataFrame, docs_per_language: int = 1000, min_count: int = 2) -> LanguageModel:
     """Learn from (text, lang) rows with a language.
 
     Word counts come from a sample of about ``docs_per_language`` documents of
@@ -51,32 +55,30 @@ def fit(labelled: DataFrame, docs_per_language: int = 4000, min_count: int = 2)
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row a language
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, docs_per_language / n)))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     words = known.where(draw < share[F.col("lang")]) \
                  .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-    counted = words.groupBy("word", "lang").count().toPandas()
-
-    by_word: dict[str, np.ndarray] = {}
-    by_gram: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-    for word, lang, n in counted.itertuples(index=False):
-        k = languages.index(lang)
-        by_word.setdefault(word, np.zeros(len(languages)))[k] += n
-        for size in range(1, LONGEST_GRAM + 1):
-            for g, times in Counter(grams(word, size)).items():
-                by_gram[size].setdefault(g, np.zeros(len(languages)))[k] += n * times
-    frequent = {w: c for w, c in by_word.items() if c.sum() >= min_count}
-    model_grams: dict[str, tuple[float, ...]] = {}
-    for level in by_gram[1:]:
-        model_grams |= log_frequencies({g: c for g, c in level.items() if c.sum() >= min_count}, sum(level.values()))
-    return LanguageModel(languages, log_frequencies(frequent, sum(by_word.values())), model_grams)
+    counted = write_table(words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")), "language-words")
+
+    padded = F.concat(F.lit("<"), "word", F.lit(">"))
+    pieces = [F.transform(F.sequence(F.lit(1), F.char_length(padded) - n + 1), lambda i, n=n: F.substring(padded, i, F.lit(n)))
+              for n in range(1, LONGEST_GRAM + 1)]
+    pieces = [F.when(F.char_length(padded) >= n, p).otherwise(F.array()) for n, p in enumerate(pieces, 1)]
+    parts = counted.select("lang", "n", F.explode(F.concat(*pieces)).alias("gram"))
+    tables = [frequencies(counted, "word", languages, min_count)]
+    tables += [frequencies(parts.where(F.char_length("gram") == n), "gram", languages, min_count) for n in range(1, LONGEST_GRAM + 1)]
+    rows = pd.concat(tables)
+    known_words = len(tables[0])
+    return LanguageModel(languages, dict(zip(rows.index[:known_words], range(known_words))),
+                         dict(zip(rows.index[known_words:], range(known_words, len(rows)))), rows.to_numpy(np.float32))
 
 
 class Scorer(dict):
     """Row number of each word's scores; unseen words are scored once and kept, up to ``capacity`` words."""
 
-    def __init__(self, model: LanguageModel, capacity: int = 400_000):
+    def __init__(self, model: LanguageModel, capacity: int = 300_000):
         super().__init__()
         self.model, self.capacity = model, capacity
         self.scores = np.zeros((capacity, len(model.languages)))
@@ -88,11 +90,11 @@ class Scorer(dict):
 
     def score(self, word: str) -> np.ndarray:
         if (known := self.model.words.get(word)) is not None:
-            return np.array(known)
+            return self.model.log_frequencies[known]
         for n in range(LONGEST_GRAM, 0, -1):
             found = [s for g in grams(word, n) if (s := self.model.grams.get(g)) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.model.log_frequencies[found].mean(0)
         return np.zeros(len(self.model.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
