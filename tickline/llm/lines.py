@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.storage import read_table, write_table
+from tickline.llm.storage import broadcast_if_small, read_table, write_table
 
 DOCUMENT = ["doc", "text_hash"]
 
@@ -44,17 +44,18 @@ def probe_keys(edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """(later, earlier): ids of different lines within ``edits``; ``lines`` holds id, place and line once each."""
-    index = lines.select(F.col("id").alias("a"), F.explode(index_keys(edits)).alias("key"))
-    probes = lines.select(F.col("id").alias("b"), F.explode(probe_keys(edits)).alias("key"))
-    pairs = index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    left = lines.select(F.col("id").alias("a"), F.col("place").alias("place_a"), F.col("line").alias("line_a"))
-    right = lines.select(F.col("id").alias("b"), F.col("place").alias("place_b"), F.col("line").alias("line_b"))
-    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0)
-    first = F.col("place_a") < F.col("place_b")
-    return close.select(F.when(first, F.col("b")).otherwise(F.col("a")).alias("later"),
-                        F.when(first, F.col("a")).otherwise(F.col("b")).alias("earlier"))
+def near_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """Ids of lines within ``edits`` of a different line with an earlier place; ``lines`` holds id, place and line."""
+    short = F.col("id.first")
+    index = lines.select(short.alias("a"), F.explode(index_keys(edits)).alias("key")).distinct()
+    probes = lines.select(short.alias("b"), F.explode(probe_keys(edits)).alias("key")).distinct()
+    pairs = write_table(index.join(probes, "key").where("a != b").select("a", "b").distinct(), "line-pairs")
+    wanted = write_table(pairs.select("a").union(pairs.select("b")).distinct(), "line-ids")
+    texts = write_table(lines.join(broadcast_if_small(wanted), short == F.col("a"), "left_semi")
+                             .groupBy("id").agg(F.min(F.struct("place", "line")).alias("earliest")).select("id", "earliest.*"), "line-texts")
+    left, right = (texts.select(short.alias(k), F.struct("id", "place", "line").alias(f"line_{k}")) for k in "ab")
+    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a.line", "line_b.line", edits) >= 0)
+    return close.select(F.when(F.col("line_a.place") < F.col("line_b.place"), F.col("line_b.id")).otherwise(F.col("line_a.id")).alias("id")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -71,15 +72,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) ->
                         F.xxhash64("text").alias("text_hash"), F.col("text").alias("own_text"))
     lines = keyed.select(*DOCUMENT, F.posexplode(F.split("own_text", "\n")).alias("at", "line")) \
                  .where(F.char_length("line") >= min_chars) \
-                 .withColumn("id", F.struct(F.xxhash64("line"), F.xxhash64(F.lit("again"), "line")))
-    place = F.struct(*DOCUMENT, "at")
-    distinct = write_table(lines.groupBy("id").agg(F.min(F.struct(place.alias("place"), "line")).alias("first"))
-                                .select("id", "first.*"), "lines")
-    repeats = near_pairs(distinct, edits).select(F.col("later").alias("id"), F.lit(True).alias("near")).distinct()
-    judged = distinct.select("id", F.col("place").alias("first_place")).join(repeats, "id", "left")
-    gone = lines.select("id", *DOCUMENT, "at").join(judged, "id") \
-                .where(F.col("near") | (place != F.col("first_place"))) \
-                .groupBy(*DOCUMENT).agg(F.collect_set("at").alias("gone"))  # at most the lines of one document
+                 .withColumn("id", F.struct(F.xxhash64("line").alias("first"), F.xxhash64(F.lit("again"), "line").alias("second"))) \
+                 .withColumn("place", F.struct(*DOCUMENT, "at"))
+    near = near_repeats(lines, edits).withColumn("near", F.lit(True))
+    judged = lines.groupBy("id").agg(F.min("place").alias("first_place")).join(near, "id", "left")
+    gone = lines.select("id", "place").join(judged, "id").where(F.col("near") | (F.col("place") != F.col("first_place"))) \
+                .select("place.*").groupBy(*DOCUMENT).agg(F.collect_set("at").alias("gone"))  # at most the lines of one document
+    gone = broadcast_if_small(write_table(gone, "repeated-lines"))
     kept = F.filter(F.split("own_text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.array_join(kept, "\n"))
     new = {"text": F.col("new_text")} | ({"n_chars": F.char_length("new_text").cast("bigint")} if "n_chars" in docs.columns else {})

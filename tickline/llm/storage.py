@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.session import checkpoint_root
 
@@ -22,3 +23,8 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 400_000) -> DataFrame:
+    """A stored table of short rows, marked for a broadcast join if it has at most ``max_rows``; else it is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= max_rows else table
