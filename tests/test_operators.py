@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickline.operators import align, asof, clean, correlation, series
+from tickline.functions.columns import parse_whole
+from tickline.operators import align, asof, clean, correlation, reconcile, series
 from tickline.operators.ordering import number_rows
 
 T0 = dt.datetime(2018, 1, 2, 9, 30)
@@ -240,3 +241,23 @@ def test_keyed_asof_equals_scan_form(spark):
     scan = asof.asof_join_forward(left, _right(spark), 120, right_cols={"v": "v"}).collect()
     keyed = asof.asof_join_forward(left, _right(spark), 120, right_cols={"v": "v"}, left_key=["symbol", "time"]).collect()
     assert sorted(map(tuple, scan), key=repr) == sorted(map(tuple, keyed), key=repr)
+
+
+def test_compare_sources_keeps_keys_of_both_sides_only(spark):
+    t = [dt.datetime(2026, 3, 2, 9, 30 + i) for i in range(3)]
+    files = spark.createDataFrame([("A", t[0], 1.0), ("A", t[1], 2.0)], "symbol string, time timestamp_ntz, close double")
+    dump = spark.createDataFrame([("A", t[1], 2.0), ("A", t[2], 3.0)], "symbol string, time timestamp_ntz, close double")
+    assert [tuple(r) for r in reconcile.compare_sources(files, dump).collect()] == [("A", t[1], 2.0, 2.0, True)]
+
+
+def test_wide_alignment_of_tickers_named_like_columns_or_each_other(spark):
+    t = dt.datetime(2026, 3, 2, 9, 30)
+    aligned = spark.createDataFrame([(t, "TIME", 1.0), (t, "ABc", 2.0), (t, "ABC", 3.0)], "time timestamp_ntz, symbol string, returns double")
+    wide = align.align_wide(aligned.select("time").distinct(), aligned, ["TIME", "ABc", "ABC", "NONE"])
+    assert wide.columns == ["time", "r_TIME", "r_ABc", "r_ABC", "r_NONE"]
+    assert tuple(wide.collect()[0]) == (t, 1.0, 2.0, 3.0, None)
+
+
+def test_whole_numbers_that_are_none(spark):
+    df = spark.createDataFrame([("123.0",), ("nan",), ("1e30",), ("",), ("x",), (None,)], "v string")
+    assert [r[0] for r in df.select(parse_whole("v")).collect()] == [123, None, None, None, None, None]

@@ -84,11 +84,31 @@ def test_window_volume_leaves_out_late_rows(spark, tmp_path):
     for q in bars.window_volume(spark, landing, out):
         run_to_end(q)
     got = {(r["symbol"], r["window_start"]): (r["bars"], r["volume"])
-           for r in bars.close_open_windows(spark, landing, out).collect()}
+           for r in bars.read_window_volume(spark, out).collect()}
     assert got == {("AAA", m(0)): (4, 310), ("AAA", m(5)): (1, 70), ("AAA", m(10)): (1, 5), ("BBB", m(0)): (1, None)}
     assert spark.read.parquet(os.path.join(out, "late_rows")).count() == 1
 
 
+def test_window_volume_survives_a_future_bar_and_a_restart(spark, tmp_path):
+    """Made-up bars, one of them dated a month ahead, landing a minute after their time."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def row(minute, landed=None, days=0):
+        time = m(minute) + dt.timedelta(days=days)
+        return ("AAA.csv", time, 1.0, 1.0, 1.0, 1.0, 10.0, m(minute + 1 if landed is None else landed))
+
+    land(spark, landing, [[row(0)], [row(0, landed=2, days=30)], [row(3), row(6)]])
+    for _ in range(2):  # the second run finds nothing new
+        for q in bars.window_volume(spark, landing, out):
+            run_to_end(q)
+    land(spark, landing, [[row(4)], [row(8)]], start=3)
+    for q in bars.window_volume(spark, landing, out):
+        run_to_end(q)
+    got = {r["window_start"]: r["bars"] for r in bars.read_window_volume(spark, out).collect()}
+    assert got[m(0)] == 3 and got[m(5)] == 2 and len(got) == 3
+    assert bars.read_window_volume(spark, out, final_only=True).count() == 0
+
+
 def test_lookup_answers_once_per_request(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_TEXT = "1970-01-01 00:00:00"
+START_OF_1970 = "1970-01-01 00:00:00"
 
 # Layout of a date-time field in the dump and in quote-service bodies.
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -48,14 +48,14 @@ def whole(c: str | Column) -> Column:
     return col(c).cast("bigint")
 
 
-def epoch_micros(c: str | Column) -> Column:
+def micros_since_1970(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-free timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), col(c))
+    return F.timestamp_diff("MICROSECOND", F.lit(START_OF_1970).cast("timestamp_ntz"), col(c))
 
 
 def time_bucket(c: str | Column, width_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding a timestamp."""
-    return F.floor(epoch_micros(c) / F.lit(width_seconds * 1_000_000)).cast("bigint")
+    return F.floor(micros_since_1970(c) / F.lit(width_seconds * 1_000_000)).cast("bigint")
 
 
 def parse_datetime(c: str | Column) -> Column:
@@ -74,8 +74,8 @@ def parse_double(c: str | Column) -> Column:
 
 
 def parse_whole(c: str | Column) -> Column:
-    """A count written as an integer or as '123.0', made whole."""
-    return parse_double(c).cast("bigint")
+    """A count written as an integer or as '123.0', made whole; NULL when it is no number or out of range."""
+    return parse_double(c).try_cast("bigint")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import epoch_micros, time_bucket
+from tickline.functions.columns import micros_since_1970, time_bucket
 
 
 def reference_timeline(bars: DataFrame, reference_symbol: str) -> DataFrame:
@@ -32,10 +32,10 @@ def align_returns(timeline: DataFrame, returns: DataFrame, tolerance_seconds: in
     width = max(int(tolerance_seconds), 1)
     tol_us = int(tolerance_seconds) * 1_000_000
     t = timeline.select(F.col("time").alias("_t")).where(F.col("_t").isNotNull()) \
-                .select("_t", time_bucket("_t", width).alias("_b"), epoch_micros("_t").alias("_tu"))
+                .select("_t", time_bucket("_t", width).alias("_b"), micros_since_1970("_t").alias("_tu"))
     b = returns.where(F.col("time").isNotNull()).select(
         "symbol", F.col("time").alias("_bt"), F.col(value).alias("_v"),
-        epoch_micros("time").alias("_bu"),
+        micros_since_1970("time").alias("_bu"),
         F.explode(F.array(time_bucket("time", width), time_bucket("time", width) - 1)).alias("_b"))
     cand = t.join(b, "_b").where((F.col("_bu") >= F.col("_tu")) & (F.col("_bu") - F.col("_tu") <= tol_us))
     # Grouping on the join key too lets the aggregate reuse the join's partitioning.
@@ -65,9 +65,10 @@ def align_wide(timeline: DataFrame, aligned: DataFrame, symbols: list[str], valu
                prefix: str = "r_") -> DataFrame:
     """One row per timeline time, one column ``r_<SYMBOL>`` per symbol.
 
-    Names carry a prefix because real tickers such as TIME would collide with
-    the time column.
+    Columns are matched by position, since tickers may be named like the time
+    column or differ from each other only in case.
     """
-    pivoted = aligned.groupBy("time").pivot("symbol", symbols).agg(F.first(value))
+    numbered = [f"_{i}" for i in range(len(symbols))]
+    pivoted = aligned.groupBy("time").pivot("symbol", symbols).agg(F.first(value)).toDF("time", *numbered)
     wide = timeline.select("time").join(pivoted, "time", "left")
-    return wide.select("time", *[F.col(f"`{s}`").cast("double").alias(f"{prefix}{s}") for s in symbols])
+    return wide.select("time", *[F.col(c).cast("double") for c in numbered]).toDF("time", *[f"{prefix}{s}" for s in symbols])

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import epoch_micros, time_bucket
+from tickline.functions.columns import micros_since_1970, time_bucket
 
 
 def _dedupe_right(right: DataFrame, by: list[str], time_col: str, value_cols: list[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def asof_join_forward(left: DataFrame, right: DataFrame, tolerance_seconds: int
     r_rows = r.select(
         *by,
         F.explode(F.array(time_bucket("_rt", width), time_bucket("_rt", width) - 1)).alias("_b"),
-        epoch_micros("_rt").alias("_us"),
+        micros_since_1970("_rt").alias("_us"),
         F.lit(0).alias("_side"),
         F.lit(None).cast(left.select(F.struct(*left.columns)).schema[0].dataType).alias("_left"),
         F.struct(F.col("_rt").alias("t"), *[F.col(v).alias(v) for v in value_names]).alias("_right"))
@@ -75,7 +75,7 @@ def asof_join_forward(left: DataFrame, right: DataFrame, tolerance_seconds: int
     l_rows = left.select(
         *[F.col(k) for k in by],
         time_bucket(left_time, width).alias("_b"),
-        epoch_micros(left_time).alias("_us"),
+        micros_since_1970(left_time).alias("_us"),
         F.lit(1).alias("_side"),
         F.struct(*left.columns).alias("_left"),
         F.lit(None).cast(r_rows.schema["_right"].dataType).alias("_right"))
@@ -84,7 +84,7 @@ def asof_join_forward(left: DataFrame, right: DataFrame, tolerance_seconds: int
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = l_rows.unionByName(r_rows).withColumn("_m", F.last("_right", ignorenulls=True).over(w))
     matched = scanned.where(F.col("_side") == 1)
-    ok = F.col("_m").isNotNull() & (epoch_micros(F.col("_m.t")) - F.col("_us") <= F.lit(tol_us))
+    ok = F.col("_m").isNotNull() & (micros_since_1970(F.col("_m.t")) - F.col("_us") <= F.lit(tol_us))
     out_cols = [F.col(f"_left.{c}").alias(c) for c in left.columns]
     out_cols.append(F.when(ok, F.col("_m.t")).alias(match_time))
     for i, (_, name) in enumerate(right_cols.items()):
@@ -116,9 +116,9 @@ def _asof_by_join(left: DataFrame, right: DataFrame, tolerance_seconds: int, by:
         r = r.where(F.col(f"_rk_{k}").isNotNull())
     value_names = [f"_rv_{i}" for i in range(len(right_cols))]
     r = _dedupe_right(r, [f"_rk_{k}" for k in by], "_rt", value_names)
-    r = r.select("*", epoch_micros("_rt").alias("_ru"),
+    r = r.select("*", micros_since_1970("_rt").alias("_ru"),
                  F.explode(F.array(time_bucket("_rt", width), time_bucket("_rt", width) - 1)).alias("_b"))
-    lft = left.select("*", epoch_micros(left_time).alias("_lu"), time_bucket(left_time, width).alias("_b"))
+    lft = left.select("*", micros_since_1970(left_time).alias("_lu"), time_bucket(left_time, width).alias("_b"))
     cond = [lft["_b"] == r["_b"], r["_ru"] >= lft["_lu"], r["_ru"] - lft["_lu"] <= F.lit(tol_us)]
     cond += [lft[k] == r[f"_rk_{k}"] for k in by]
     joined = lft.join(r, cond, "left")

@@ -8,27 +8,24 @@ from pyspark.sql import functions as F
 from tickline.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its connected group: (node, component).
 
     Min-label propagation: each round, every node takes the least label among
-    itself and its neighbours. It runs until no label changes, however many
-    rounds that takes (``max_rounds`` only guards against a caller's mistake).
+    itself and its neighbours, until no label changes.
     Labels are checkpointed each round so the plan does not grow.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("component")).distinct().checkpoint()
-    rounds = 0
     while True:
-        rounds += 1
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "component")
         candidate = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
         changed = candidate.join(labels.withColumnRenamed("component", "_old"), "node") \
                            .where(F.col("component") < F.col("_old")).limit(1).count()
         labels = candidate.checkpoint()
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

@@ -18,7 +18,7 @@ def known_flag(df: DataFrame, manifest: DataFrame, symbol: str = "symbol", name:
     files = listed_files(manifest).select(F.col("file_name").alias("_file"), F.lit(True).alias("_known"))
     keyed = df.withColumn("_file", F.concat(F.col(symbol), F.lit(".csv")))
     joined = keyed.join(files, "_file", "left")
-    return joined.withColumn(name, F.coalesce(F.col("_known"), F.lit(False))).drop("_file", "_known")
+    return joined.withColumn(name, F.coalesce(F.col("_known") & (F.col(symbol) != ""), F.lit(False))).drop("_file", "_known")
 
 
 def symbol_series(bars: DataFrame, manifest: DataFrame, ticker: str) -> DataFrame:

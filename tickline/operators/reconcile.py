@@ -37,11 +37,11 @@ def latest_dump_rows(parsed: DataFrame) -> DataFrame:
 def compare_sources(file_bars: DataFrame, dump_rows: DataFrame) -> DataFrame:
     """Closes for the same ticker and minute in the series files and in the dump.
 
-    Both sides are already grouped on (symbol, time), so the full outer join
-    reuses that partitioning.
+    Only keys found on both sides are compared. Both sides are already grouped on
+    (symbol, time), so the join reuses that partitioning.
     """
-    f = file_bars.select("symbol", "time", F.col("close").alias("file_close"), F.lit(True).alias("_f"))
-    d = dump_rows.select("symbol", "time", F.col("close").alias("dump_close"), F.lit(True).alias("_d"))
-    j = f.join(d, ["symbol", "time"], "full")
+    f = file_bars.select("symbol", "time", F.col("close").alias("file_close"))
+    d = dump_rows.select("symbol", "time", F.col("close").alias("dump_close"))
+    j = f.join(d, ["symbol", "time"])
     same = F.coalesce(F.col("file_close") == F.col("dump_close"), F.lit(False))
     return j.select("symbol", "time", "file_close", "dump_close", same.alias("same"))

@@ -12,9 +12,9 @@ parsed AS (
          CASE WHEN regexp_full_match(f[2], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS time,
          TRY_CAST(trim(f[3]) AS DOUBLE) AS open, TRY_CAST(trim(f[4]) AS DOUBLE) AS high,
          TRY_CAST(trim(f[5]) AS DOUBLE) AS low, TRY_CAST(trim(f[6]) AS DOUBLE) AS close,
-         CAST(TRY_CAST(trim(f[7]) AS DOUBLE) AS BIGINT) AS volume
+         TRY_CAST(TRY_CAST(trim(f[7]) AS DOUBLE) AS BIGINT) AS volume
   FROM fields WHERE len(f) >= 8 AND trim(f[1]) <> ''),
 dd AS (SELECT symbol, time, close FROM (SELECT *, row_number() OVER (PARTITION BY symbol, time ORDER BY line_no DESC) AS rn FROM parsed WHERE time IS NOT NULL) WHERE rn = 1)
 SELECT coalesce(c.symbol, d.symbol) AS symbol, coalesce(c.time, d.time) AS time, c.close AS file_close, d.close AS dump_close,
   coalesce(c.close = d.close, false) AS same
-FROM (SELECT symbol, time, close FROM clean) c FULL OUTER JOIN dd d ON c.symbol = d.symbol AND c.time = d.time
+FROM (SELECT symbol, time, close FROM clean) c JOIN dd d ON c.symbol = d.symbol AND c.time = d.time

@@ -160,22 +160,25 @@ def window_volume(spark: SparkSession, landing: str, out: str, trigger: dict | N
     """Five-minute bars and volume per ticker, leaving out rows that land too late.
 
     A row counts in its window only if it landed at most ten minutes after
-    the window ended. Windows are emitted once, in append mode, when the
-    event-time watermark (latest bar time less the allowance) passes their
-    end; rows land after their bar starts, so no counted row is ever behind
-    the watermark. Late rows are logged by a second query to ``late_rows``.
+    the window ended, which its own landing time decides, so the result does not
+    depend on how rows fall into batches. Every micro-batch stores its partial
+    sums under its batch id; a replayed batch replaces its own. Read the windows
+    with ``read_window_volume``. Late rows are logged by a second query to
+    ``late_rows``.
     """
     rows = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
     rows = _windowed(clean.standard_bars(rows))
-    # The watermark needs a zoned timestamp; in the session's zone the cast keeps the wall clock.
-    counted = rows.where(_counted(rows)).withColumn("_event", F.col("time").cast("timestamp")) \
-                  .withWatermark("_event", f"{ALLOWANCE_MINUTES} minutes")
-    agg = counted.groupBy("symbol", F.window("_event", f"{WINDOW_MINUTES} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("bigint").alias("volume"))
-    result = agg.select("symbol", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "bars", "volume")
-    q1 = start(result.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", checkpoint_path(out, "window_volume"))
-               .option("path", sinks.dataset_path(out, "window_volume")), trigger)
+    path = sinks.dataset_path(out, "window_volume")
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        counted = _counted(batch)
+        parts = batch.groupBy("symbol", "window_start").agg(
+            F.count_if(counted).alias("bars"), F.sum(F.when(counted, F.col("volume"))).cast("bigint").alias("volume"),
+            F.max("ingested_at").alias("landed_until"))
+        parts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+             .partitionBy("batch").parquet(path)
+
+    q1 = start(rows.writeStream.foreachBatch(add_up).option("checkpointLocation", checkpoint_path(out, "window_volume")), trigger)
     late = rows.where(~_counted(rows)).select("symbol", "time", "ingested_at", "window_start")
     q2 = start(late.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", checkpoint_path(out, "late_rows"))
@@ -183,43 +186,20 @@ def window_volume(spark: SparkSession, landing: str, out: str, trigger: dict | N
     return [q1, q2]
 
 
-def window_volume_batch(rows: DataFrame) -> DataFrame:
-    """The same windows computed from rows at rest, for windows still open when input ends."""
-    timed = _windowed(clean.standard_bars(rows.where(F.col("time").isNotNull())))
-    counted = timed.where(_counted(timed))
-    return counted.groupBy("symbol", "window_start").agg(
-        F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("bigint").alias("volume"))
-
-
-def close_open_windows(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """At the end of a finite input, emit the windows the watermark has not yet closed.
+def read_window_volume(spark: SparkSession, out: str, final_only: bool = False) -> DataFrame:
+    """(symbol, window_start, bars, volume), each window once.
 
-    The stream has read everything, so nothing can still change these windows;
-    they are computed once from the landed files and appended. The watermark
-    is global, so every window starting before the latest emitted one is
-    already out: only rows from that window on are read, a filter that reaches
-    the parquet reader.
+    With ``final_only``, windows to which a row may still be added are left out:
+    those whose allowance has not passed by the latest landing time.
     """
-    path = sinks.dataset_path(out, "window_volume")
-    emitted = spark.read.parquet(path).select("symbol", "window_start")
-    latest = emitted.select(F.max("window_start")).first()[0]
-    rows = spark.read.schema(schema.MINUTE_BARS).parquet(landing)
-    if latest is not None:
-        rows = rows.where(F.col("time") >= F.lit(latest))
-    remaining = window_volume_batch(rows).join(emitted, ["symbol", "window_start"], "left_anti")
-    remaining.select("symbol", "window_start", "bars", "volume").write.mode("append").parquet(path + "_closed")
-    return read_window_volume(spark, out)
-
-
-def read_window_volume(spark: SparkSession, out: str) -> DataFrame:
-    path = sinks.dataset_path(out, "window_volume")
-    parts = [spark.read.parquet(path)]
-    if sinks.exists(spark, path + "_closed"):
-        parts.append(spark.read.parquet(path + "_closed"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select("symbol", "window_start", "bars", "volume")
+    parts = spark.read.schema("symbol string, window_start timestamp_ntz, bars bigint, volume bigint, landed_until timestamp_ntz") \
+                 .parquet(sinks.dataset_path(out, "window_volume"))
+    windows = parts.groupBy("symbol", "window_start").agg(F.sum("bars").alias("bars"), F.sum("volume").alias("volume")).where("bars > 0")
+    if final_only:
+        latest = parts.agg(F.max("landed_until")).first()[0]
+        wait = F.expr(f"INTERVAL {WINDOW_MINUTES + ALLOWANCE_MINUTES} MINUTES")
+        windows = windows.where(F.col("window_start") + wait < F.lit(latest))
+    return windows
 
 
 ALIGNED_SCHEMA = T.StructType([T.StructField("time", T.TimestampNTZType()), T.StructField("symbol", T.StringType()),

@@ -12,8 +12,11 @@ from tickline.sources.tables import read_stream
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def landing_stream(spark: SparkSession, landing: str, table: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """A folder of landed parquet files of ``table`` read as a stream, oldest file first."""
+def landing_stream(spark: SparkSession, landing: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of landed parquet files of ``table`` read as a stream, oldest file first.
+
+    Each micro-batch takes all files that have landed, or at most ``files_per_trigger``.
+    """
     return read_stream(spark, landing, table, files_per_trigger)
 
 
