@@ -1,5 +1,7 @@
 """Plan properties that matter at scale, read from the executed (adaptive) plans."""
 
+import pytest
+
 from tests.helpers import data_root
 from tickline.operators import asof
 from tickline.plans import batch
@@ -35,3 +37,9 @@ def test_correlation_reuses_the_aligned_side(spark):
     plan = final_plan(batch.correlation_matrix(spark, data_root("sf0.001")))
     assert "ReusedExchange" in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("name", ["lookup_close", "lookup_returns", "first_four_returns"])
+def test_ticker_queries_push_file_names_to_the_scan(spark, name):
+    plan = getattr(batch, name)(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "In(file_name" in plan.split("PushedFilters:", 1)[1]

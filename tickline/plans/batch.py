@@ -86,10 +86,8 @@ def bar_returns(spark: SparkSession, root: str) -> DataFrame:
 def first_four_returns(spark: SparkSession, root: str) -> DataFrame:
     """Closes and returns of the first four manifest tickers: the project's live entry point."""
     md = MarketData(spark, root)
-    # At most FIRST_TICKERS rows, so broadcasting them is safe.
-    chosen = F.broadcast(manifest_src.first_entries(md.manifest, FIRST_TICKERS).select("file_name").distinct())
-    rows = md.minute_bars.join(chosen, "file_name", "left_semi")
-    bars = clean.clean_bars(rows)
+    chosen = manifest_src.first_entries(md.manifest, FIRST_TICKERS).select(strip_csv("file_name")).collect()  # FIRST_TICKERS names
+    bars = clean.clean_bars(md.rows_of(sorted({r[0] for r in chosen})))
     return bars.select("symbol", "time", "close", bar_return().alias("returns"))
 
 
@@ -147,12 +145,12 @@ def compare_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_close(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    return lookup.lookup_close(md.clean, md.manifest, LOOKUP_TICKER)
+    return lookup.lookup_close(clean.clean_bars(md.rows_of([LOOKUP_TICKER.upper()])), md.manifest, LOOKUP_TICKER)
 
 
 def lookup_returns(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    return lookup.lookup_returns(md.clean, md.manifest, LOOKUP_TICKER)
+    return lookup.lookup_returns(clean.clean_bars(md.rows_of([LOOKUP_TICKER.upper()])), md.manifest, LOOKUP_TICKER)
 
 
 def check_symbols(spark: SparkSession, root: str) -> DataFrame:

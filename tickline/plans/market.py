@@ -74,11 +74,14 @@ class MarketData:
     def reference_file(self) -> str | None:
         return self.reference[0] if self.reference else None
 
+    def rows_of(self, symbols: list[str]) -> DataFrame:
+        """Raw rows of a few tickers; the literal file names reach the parquet reader, which skips other data."""
+        names = [name for s in symbols for name in (s + ".csv", s)]
+        return self.minute_bars.where(F.col("file_name").isin(names)).where(strip_csv("file_name").isin(symbols))
+
     def reference_rows(self) -> DataFrame:
-        """Raw rows of the reference ticker; the file-name filter reaches the parquet reader."""
-        sym = self.reference_symbol
-        names = [sym + ".csv", sym] if sym is not None else []
-        return self.minute_bars.where(F.col("file_name").isin(names)).where(strip_csv("file_name") == F.lit(sym))
+        """Raw rows of the reference ticker."""
+        return self.rows_of([self.reference_symbol] if self.reference else [])
 
     @cached_property
     def reference_clean(self) -> DataFrame:
