@@ -2,8 +2,6 @@
 
 import random
 
-import numpy as np
-
 from tests.llm.rows import odd_documents
 from tickline.llm import near_documents
 
@@ -20,7 +18,7 @@ def edited(rng, text, share):
 
 
 def brute_force_groups(texts):
-    group = list(range(len(texts)))
+    group, texts = list(range(len(texts))), [near_documents.shingles(t, near_documents.WordHashes()) for t in texts]
     for i in range(len(texts)):
         for j in range(i):
             if group[i] != group[j] and near_documents.similar(texts[i], texts[j]):
@@ -42,11 +40,17 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_alignment_counts_shared_shingles():
-    a = np.arange(50)
-    assert near_documents.shared_shingles(a, a, 0) == 46
-    assert near_documents.shared_shingles(a, np.delete(a, 20), 3) == 16 + 25
-    assert near_documents.shared_shingles(a, np.r_[a[:10], [99, 98], a[10:]], 3) == 6 + 36
-    assert near_documents.shared_shingles(a, a[::-1].copy(), 5) == 0
+    def shared(a, b, band):
+        grams = [near_documents.shingles(" ".join(map(str, t)), near_documents.WordHashes()) for t in (a, b)]
+        return near_documents.shared_in_order(*grams, band)
+
+    a = list(range(50))
+    assert shared(a, a, 0) == 46
+    assert shared(a, a[:20] + a[21:], 3) == 16 + 25
+    assert shared(a, a[:10] + [99, 98] + a[10:], 3) == 6 + 36
+    assert shared(a, a[::-1], 5) == 0
+    assert shared(a, a[25:] + a[:25], 50) == 21
+    assert shared([1] * 20, [1] * 15, 5) == 11
 
 
 def test_odd_rows(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +20,8 @@ from tickline.session import ship_package
 WORDS = re.compile(r"\w+")
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES, SAMPLED = 12, 3
+SKETCHES, SAMPLED = 24, 6
+LEADERS = 4
 
 
 class WordHashes(dict):
@@ -36,28 +37,39 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def sketches(words: np.ndarray) -> list[int]:
-    """Keys of a text given as word hashes; texts of like wording in like order share keys.
+def shingles(text: str, hashes: WordHashes) -> np.ndarray:
+    """Hashes of a text's word shingles, in order; a shingle's repeats are told apart by their count.
 
-    Each key takes the ``SAMPLED`` shingles that a hash function ranks lowest and
-    hashes them in text order. A shingle's repeats are told apart by their count.
-    A text shorter than a shingle is one shingle; one without words has no keys.
+    A text shorter than a shingle is one shingle; one without words has none.
     """
-    if not len(words):
-        return []
-    n = max(1, len(words) - SHINGLE + 1)
+    found = WORDS.findall(text.lower())
+    words = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    if len(hashes) > 500_000:
+        hashes.clear()
+    n = max(1, len(words) - SHINGLE + 1) if len(words) else 0
     grams = np.zeros(n, dtype=np.uint64)
     for j in range(min(SHINGLE, len(words))):
         grams = mixed(grams + words[j:j + n])
     order = np.argsort(grams, kind="stable")
-    same = np.r_[False, grams[order][1:] == grams[order][:-1]]
+    same = np.r_[False, grams[order][1:] == grams[order][:-1]][:n]
     if same.any():
         runs = np.arange(n) - np.maximum.accumulate(np.where(same, 0, np.arange(n)))
         grams[order] = mixed(grams[order] + runs.astype(np.uint64))
+    return grams
+
+
+def sketches(grams: np.ndarray) -> list[int]:
+    """Keys of a text given as shingles; texts of like wording in like order share keys.
+
+    Each key takes the ``SAMPLED`` shingles that a hash function ranks lowest and
+    hashes them in text order.
+    """
+    if not len(grams):
+        return []
     picked = []
     for k in range(SKETCHES):
         rank = mixed(grams ^ np.uint64(0xD1B54A32D192ED03 * (k + 1) & 0xFFFFFFFFFFFFFFFF))
-        lowest = np.sort(np.argpartition(rank, SAMPLED - 1)[:SAMPLED]) if n > SAMPLED else np.arange(n)
+        lowest = np.sort(np.argpartition(rank, SAMPLED - 1)[:SAMPLED]) if len(grams) > SAMPLED else np.arange(len(grams))
         picked.append(grams[lowest])
     keys = np.arange(SKETCHES, dtype=np.uint64)
     for in_order in np.transpose(picked):
@@ -65,54 +77,33 @@ def sketches(words: np.ndarray) -> list[int]:
     return keys.astype(np.int64).tolist()
 
 
-def matching_run(a: np.ndarray, b: np.ndarray, x: int, y: int) -> int:
-    """How many words from a[x] and b[y] on are equal."""
-    n, step = 0, 16
-    while x + n < len(a) and y + n < len(b):
-        left, right = a[x + n:x + n + step], b[y + n:y + n + step]
-        size = min(len(left), len(right))
-        differs = left[:size] != right[:size]
-        if differs.any():
-            return n + int(differs.argmax())
-        n, step = n + size, step * 4
-    return n
-
+def shared_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Most shingles that an alignment of two texts matches, none moved by more than ``band`` places.
 
-def shared_shingles(a: np.ndarray, b: np.ndarray, max_edits: int) -> int:
-    """Shingles that two texts share in order, by an alignment with at most ``max_edits`` added or missing words.
-
-    The alignment keeps, for each diagonal of the band, the farthest point that
-    so many edits reach; 0 if the end is out of reach.
+    Shingles are distinct, so the best alignment is the longest rising run of
+    places in b, taken in the order of a.
     """
-    farthest = {1: (0, 0)}  # diagonal: words of a used, shingles within matching runs
-    for edits in range(max_edits + 1):
-        for d in range(-edits, edits + 1, 2):
-            if d < -len(b) or d > len(a):
-                continue
-            up, left = farthest.get(d + 1, (-1, 0)), farthest.get(d - 1, (-1, 0))
-            x, shared = up if d == -edits or (d != edits and left[0] < up[0]) else (left[0] + 1, left[1])
-            run = matching_run(a, b, x, x - d)
-            x, shared = x + run, shared + max(0, run - SHINGLE + 1)
-            if x >= len(a) and x - d >= len(b):
-                return shared
-            farthest[d] = (x, shared)
-    return 0
-
-
-def similar(left: str, right: str) -> bool:
-    """Whether two texts share, in order, at least ``SIMILARITY`` of their distinct-by-count word shingles."""
-    a, b = WORDS.findall(left.lower()), WORDS.findall(right.lower())
-    if min(len(a), len(b)) < SHINGLE:
-        return a == b
-    all_shingles = len(a) + len(b) - 2 * (SHINGLE - 1)
-    needed = SIMILARITY / (1 + SIMILARITY) * all_shingles
-    # Without regard to order, they share at least as many: a quick way to turn most pairs away.
-    grams = [Counter(zip(*(t[i:] for i in range(SHINGLE)))) for t in (a, b)]
-    if (grams[0] & grams[1]).total() < needed:
-        return False
-    number: dict[str, int] = {}
-    x, y = (np.array([number.setdefault(w, len(number)) for w in t]) for t in (a, b))
-    return shared_shingles(x, y, int(all_shingles - 2 * needed) + 1) >= needed
+    order = np.argsort(b)
+    at = order[np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)]
+    places = at[(b[at] == a) & (np.abs(at - np.arange(len(a))) <= band)]
+    if (places[1:] > places[:-1]).all():
+        return len(places)
+    ends: list[int] = []  # ends[n]: the smallest place at which n + 1 matches can end
+    for y in places.tolist():
+        if not ends or y > ends[-1]:
+            ends.append(y)
+        else:
+            ends[bisect_left(ends, y)] = y
+    return len(ends)
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts, given as shingles, share in order at least ``SIMILARITY`` of all their shingles."""
+    if not len(a) or not len(b):
+        return len(a) == len(b)
+    needed = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
+    # A match moves by no more than the shingles that have none, so this band loses nothing.
+    return min(len(a), len(b)) >= needed and shared_in_order(a, b, int(len(a) + len(b) - 2 * needed)) >= needed
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -122,27 +113,36 @@ def sketched(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:
-            keys = []
-            for text in b.column(2):
-                words = WORDS.findall(text.as_py().lower())
-                keys.append(sketches(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))))
-                if len(hashes) > 500_000:
-                    hashes.clear()
+            keys = [sketches(shingles(text.as_py(), hashes)) for text in b.column(2)]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(keys, pa.list_(pa.int64()))], ["doc", "text_hash", "keys"])
 
     return docs.select("doc", "text_hash", "text").mapInArrow(run, "doc bigint, text_hash string, keys array<bigint>")
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def shingled(texts: DataFrame) -> DataFrame:
+    """(doc, grams) of rows of doc and text: the text's shingles as packed 64-bit hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for b in batches:
+            grams = [shingles(text.as_py(), hashes).tobytes() for text in b.column(1)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(grams, pa.binary())], ["doc", "grams"])
+
+    return texts.select("doc", "text").mapInArrow(run, "doc bigint, grams binary")
+
+
+def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """The pairs (src, dst) whose texts are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ok = [similar(x.as_py(), y.as_py()) for x, y in zip(b.column(2), b.column(3))]
+            ok = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
+                  for x, y in zip(b.column(2), b.column(3))]
             yield b.select(["src", "dst"]).filter(pa.array(ok, pa.bool_()))
 
-    both = pairs.join(texts.select(F.col("doc").alias("src"), F.col("text").alias("src_text")), "src") \
-                .join(texts.select(F.col("doc").alias("dst"), F.col("text").alias("dst_text")), "dst")
-    return both.select("src", "dst", "src_text", "dst_text").mapInArrow(run, "src bigint, dst bigint")
+    # Pairs are small but slow to compare: spread them evenly, which also splits the pairs of one leader.
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "dst")
+    both = spread.join(grams.select(F.col("doc").alias("src"), F.col("grams").alias("src_grams")), "src") \
+                 .join(grams.select(F.col("doc").alias("dst"), F.col("grams").alias("dst_grams")), "dst")
+    return both.select("src", "dst", "src_grams", "dst_grams").mapInArrow(run, "src bigint, dst bigint")
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -165,13 +165,14 @@ def groups(docs: DataFrame) -> DataFrame:
     copies = write_table(keyed.groupBy("text_hash").agg(F.min("doc").alias("first"), F.min_by("keys", "doc").alias("keys")), "texts")
 
     members = copies.select(F.col("first").alias("doc"), F.explode(F.array_distinct("keys")).alias("key"))
-    leaders = members.groupBy("key").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = write_table(members.join(leaders, "key").select("key", "doc", "leader"), "shared-keys")
-    texts = write_table(named.join(shared.select("doc").distinct(), "doc").join(
-        copies.select(F.col("first").alias("doc"), "text_hash"), ["doc", "text_hash"]).select("doc", "text").dropDuplicates(["doc"]), "candidate-texts")
-
-    star = shared.where("doc != leader").select(F.col("doc").alias("src"), F.col("leader").alias("dst")).distinct()
-    links = write_table(verified(star, texts), "links")
+    chosen = [F.min_by("doc", F.xxhash64("doc", F.lit(i))) for i in range(LEADERS)]
+    leaders = members.groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("leaders"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = write_table(members.join(leaders, "key").select("key", "doc", "leaders"), "shared-keys")
+    wanted = copies.select(F.col("first").alias("doc"), "text_hash").join(shared.select("doc").distinct(), "doc")
+    grams = write_table(shingled(named.join(wanted, ["doc", "text_hash"])).dropDuplicates(["doc"]), "candidate-shingles")
+
+    star = shared.select(F.col("doc").alias("src"), F.explode("leaders").alias("dst")).where("src != dst").distinct()
+    links = write_table(verified(star, grams), "links")
     labels = components(shared, links)
 
     placed = shared.join(labels, "doc").select("key", "doc", "component")
@@ -182,7 +183,7 @@ def groups(docs: DataFrame) -> DataFrame:
     rest = small.join(placed, "key").where(F.col("own") != F.col("component")) \
                 .select(F.least("src", "doc").alias("src"), F.greatest("src", "doc").alias("dst")).distinct()
     settled = star.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    more = write_table(verified(rest.join(settled, ["src", "dst"], "left_anti"), texts), "links")
+    more = write_table(verified(rest.join(settled, ["src", "dst"], "left_anti"), grams), "links")
     labels = components(shared, links.unionByName(more))
 
     found = copies.join(labels.withColumnRenamed("doc", "first"), "first", "left") \
