@@ -140,3 +140,18 @@ def test_redelivered_rows_rewrite_nothing(spark, tmp_path):
     land(spark, landing, [BATCHES[0]], start=1)  # the same rows delivered again
     run_to_end(bars.ingest_upserts(spark, landing, out))
     assert _parquet_files(os.path.join(out, "bars")) == before
+
+
+def test_alignment_is_completed_after_a_stop_between_its_writes(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, BATCHES)
+    aligned = []
+    for stopped in (False, True):
+        out = str(tmp_path / f"out-{stopped}")
+        if stopped:  # the bars were stored, but the alignment was not
+            rows = clean.standard_bars(spark.read.schema(schema.MINUTE_BARS).parquet(landing)).where(F.col("time").isNotNull())
+            bars.upsert_bars(spark, clean.latest_rows(rows).select(*bars.UPSERT_COLUMNS), out)
+        run_to_end(bars.alignment(spark, landing, out, "AAA"))
+        aligned.append(sorted((r["symbol"], r["time"], r["bar_time"]) for r in bars.read_aligned(spark, out).collect()))
+    assert ("AAA", m(7), m(7)) in aligned[0] and ("BBB", m(0), m(0)) in aligned[0]
+    assert aligned[0] == aligned[1]

@@ -59,15 +59,13 @@ def read_upserted_bars(spark: SparkSession, out: str, name: str = "bars") -> Dat
     return spark.read.schema(UPSERT_BARS_SCHEMA).parquet(path).select(*UPSERT_COLUMNS)
 
 
-def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars",
-                keep_winners: bool = False) -> DataFrame | None:
+def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars") -> None:
     """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by (symbol, date).
 
     Only (symbol, date) partitions where an incoming row beats the stored one
     are rewritten; repeats of stored rows change nothing. The merged rows are
     checkpointed first, because the write replaces partitions of the folder
-    the merge reads from. With ``keep_winners`` the rows that won are
-    checkpointed too and returned, for callers that react to changes.
+    the merge reads from.
     """
     checkpoint_root(spark)
     incoming = incoming.withColumn("date", F.to_date("time"))
@@ -75,15 +73,12 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str =
     current = read_upserted_bars(spark, out, name).withColumn("date", F.to_date("time")) \
         .join(touched, ["symbol", "date"], "left_semi")
     winners = clean.winning_rows(current, incoming)
-    if keep_winners:
-        winners = winners.checkpoint()
     changed = winners.select("symbol", "date").distinct()
     kept = current.join(changed, ["symbol", "date"], "left_semi")
     merged = clean.merge_latest(kept, winners).withColumn("date", F.to_date("time")).checkpoint()
     merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
           .partitionBy("symbol", "date").parquet(sinks.dataset_path(out, name))
-    return winners if keep_winners else None
 
 
 def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -213,8 +208,9 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
 
     Each micro-batch upserts its rows into ``bars`` (partitioned by symbol and
     date), then recomputes the alignment only for the timeline dates whose
-    matches the bars that changed can change (a bar at time b serves timeline times in
-    [b - tolerance, b]), and replaces those date partitions.
+    matches its bars can change (a bar at time b serves timeline times in
+    [b - tolerance, b]), and replaces those date partitions. A batch that stopped
+    between the two writes is completed when it is replayed.
     """
     raw = landing_stream(spark, landing, "minute_bars")
     lag = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
@@ -222,9 +218,9 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
     def refresh(batch: DataFrame, batch_id: int) -> None:
         rows = clean.standard_bars(batch).where(F.col("time").isNotNull())
         incoming = clean.latest_rows(rows).select(*UPSERT_COLUMNS)
-        # Only bars that changed the stored data can change alignments.
-        winners = upsert_bars(spark, incoming, out, keep_winners=True)
-        dates = winners.select(F.explode(F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") - lag))))
+        upsert_bars(spark, incoming, out)
+        # The dates follow from the batch alone: if a replay finds its bars stored already, it still aligns them.
+        dates = incoming.select(F.explode(F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") - lag))))
                                 .alias("date")).distinct()
         # Bars that can serve timeline times on those dates: the dates themselves and, for
         # times just before midnight, the first minutes of the next date.
