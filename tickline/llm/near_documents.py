@@ -149,8 +149,8 @@ def groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id): every document's group of near duplicates, named by its smallest doc_id.
 
     Documents with one text are in one group. Of different texts, those that share
-    a sketch key are candidates. First all texts under a key are aligned with the
-    key's first one, which settles most groups in one step however large they are;
+    a sketch key are candidates. First all texts under a key are aligned with a few
+    leaders chosen by hash, which settles most groups in one step however large they are;
     then, under keys whose texts still fall into several groups, texts of the
     smaller groups are aligned with all texts of other groups. A group is closed
     under similarity: members may be linked through others.
