@@ -1,10 +1,12 @@
 """Plan properties that matter at scale, read from the executed (adaptive) plans."""
 
+import re
+
 import pytest
 
 from tests.helpers import data_root
 from tickline.operators import asof
-from tickline.plans import batch
+from tickline.plans import batch, jobs
 from tickline.plans.market import MarketData
 
 
@@ -43,3 +45,11 @@ def test_correlation_reuses_the_aligned_side(spark):
 def test_ticker_queries_push_file_names_to_the_scan(spark, name):
     plan = getattr(batch, name)(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "In(file_name" in plan.split("PushedFilters:", 1)[1]
+
+
+def test_lookups_read_only_requested_partitions(spark, tmp_path):
+    root, out = data_root("sf0.001"), str(tmp_path)
+    jobs.serve_lookups(spark, root, out=out)
+    plan = jobs.serve_lookups(spark, root, published=out)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if f"{out}/" in line]
+    assert len(scans) >= 2 and all(re.search(r"PartitionFilters: \[symbol#\d+ IN \(", line) for line in scans)

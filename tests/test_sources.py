@@ -156,3 +156,39 @@ def test_read_bars_from_a_manifest_or_a_folder(spark, tmp_path):
     listed = bar_files.read_bars(spark, str(tmp_path), manifest).collect()
     assert [(r["symbol"], r["time"]) for r in listed] == [("BBB", dt.datetime(2018, 1, 2))]
     assert bar_files.read_bars(spark, str(tmp_path)).count() == 2
+
+
+def test_series_folder_mixes_header_dialects_and_refuses_others(spark, tmp_path):
+    (tmp_path / "A.csv").write_text("date,open,high,low,close,volume\n2026-03-02 09:30:00,1,2,0.5,1.5,10\n")
+    (tmp_path / "B.csv").write_text("date,1. open,2. high,3. low,4. close,5. volume\n2026-03-02,2,3,1,,7.0\n")
+    (tmp_path / "C.csv").write_text("date,close,high,low,open,volume\n2026-03-02,2,3,1,2,7\n")
+    rows = {r["symbol"]: r for r in bar_files.read_series_folder(spark, str(tmp_path), ["A.csv", "B.csv"]).collect()}
+    assert (rows["A"]["open"], rows["A"]["close"], rows["A"]["volume"]) == (1.0, 1.5, 10)
+    assert (rows["B"]["open"], rows["B"]["close"], rows["B"]["volume"]) == (2.0, None, 7)
+    with pytest.raises(Exception, match="Unknown header"):
+        bar_files.read_series_folder(spark, str(tmp_path), ["C.csv"]).collect()
+    assert bar_files.read_series_folder(spark, str(tmp_path), []).count() == 0
+
+
+def test_series_folder_job_reports_missing_files_and_replaces_on_rerun(spark, tmp_path):
+    from tickline.plans import jobs
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    (source / "A.csv").write_text("date,open,high,low,close,volume\n2026-03-02 09:30:00,1,2,0.5,1.5,10\n")
+    manifest = spark.createDataFrame([(1, "A.csv "), (2, "GONE.csv"), (3, " ")], "line_no bigint, entry string")
+    for _ in range(2):
+        assert [r["returns"] for r in jobs.publish_series_folder(spark, str(source), manifest, out).collect()] == [50.0]
+    assert [r[0] for r in spark.read.parquet(f"{out}/missing_files").collect()] == ["GONE.csv"]
+
+
+def test_listed_quotes_job_goes_on_after_a_failed_request(spark, tmp_path):
+    from tickline.plans import jobs
+    from tickline.sources import fetch
+
+    def service(symbol, interval):  # made-up answers for the test
+        return (503, None) if symbol == "BAD" else (200, fetch.BODY_HEADER + "\n2026-03-02 09:30:00,1,2,0.5,1.5,10")
+
+    listings = spark.createDataFrame([("A",), ("A",), ("BAD",), (None,)], "symbol string")
+    got = jobs.publish_listed_quotes(spark, listings, lambda s: fetch.fetch_intraday(s, service), str(tmp_path))
+    assert [(r["symbol"], r["close"]) for r in got.collect()] == [("A", 1.5)]
+    assert [r[0] for r in spark.read.parquet(f"{tmp_path}/symbols_without_quotes").collect()] == ["BAD"]

@@ -7,7 +7,7 @@ landed last; ties go to the greater close, then the greater volume, NULL lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import strip_csv, whole
@@ -55,6 +55,23 @@ def dedupe_bars(minute_bars: DataFrame) -> DataFrame:
         .select("symbol", "time", "open", "high", "low", "close", "volume", "ingested_at", "copies")
 
 
+def bar_versions(minute_bars: DataFrame) -> DataFrame:
+    """Each bar's successive values: (symbol, time, version, prices, volume, valid_from, valid_to).
+
+    A delivery that repeats the values before it is no new version; the last
+    version has no ``valid_to``. Of rows that landed together, the one that
+    the clean bar would take counts.
+    """
+    values = ["close", "volume", "open", "high", "low"]
+    landed = standard_bars(minute_bars).where(F.col("time").isNotNull()) \
+        .groupBy("symbol", "time", "ingested_at").agg(F.max(F.struct(*values)).alias("_v"))
+    w = Window.partitionBy("symbol", "time").orderBy("ingested_at")
+    changed = landed.withColumn("_before", F.lag("_v").over(w)).where(~F.col("_v").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "symbol", "time", F.row_number().over(w).alias("version"), *[F.col(f"_v.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(w).alias("valid_to"))
+
+
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert of clean bars: per (symbol, time) the later-landed row wins, same tie rule.
 

@@ -29,9 +29,9 @@ def manifest_reconcile(manifest: DataFrame, minute_bars: DataFrame, listings: Da
 
 def latest_dump_rows(parsed: DataFrame) -> DataFrame:
     """Per (symbol, time) of the dump, the line with the greatest line_no."""
-    timed = parsed.where(F.col("time").isNotNull())
-    agg = timed.groupBy("symbol", "time").agg(F.max_by("close", "line_no").alias("close"))
-    return agg
+    values = ["open", "high", "low", "close", "volume"]
+    last = parsed.where(F.col("time").isNotNull()).groupBy("symbol", "time").agg(F.max_by(F.struct(*values), "line_no").alias("_last"))
+    return last.select("symbol", "time", "_last.*")
 
 
 def compare_sources(file_bars: DataFrame, dump_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import bar_return, pct_change
-from tickline.operators.ordering import DAY_SECONDS, next_in_order, number_rows
+from tickline.operators.ordering import DAY_SECONDS, number_rows
 
 NORMALIZED_NAMES = {
     "date": "time",
@@ -66,10 +66,15 @@ def series_head(bars: DataFrame, n: int = 20) -> DataFrame:
 
 
 def close_to_close_returns(bars: DataFrame) -> DataFrame:
-    """Percentage change of each close from the symbol's previous clean bar."""
-    with_prev = next_in_order(bars.select("symbol", "time", "close",
-                                          F.struct("time", "close").alias("_bar")),
-                              "_bar", ["time"], by=["symbol"], prev_name="_prev", split="time", width=DAY_SECONDS)
-    return with_prev.select(
-        "symbol", "time", F.col("_prev.time").alias("prev_time"),
-        pct_change("close", F.col("_prev.close")).alias("returns"))
+    """Percentage change of each close from the symbol's previous clean bar.
+
+    The previous bar is found within the symbol's day; a day's first bar takes the
+    last bar of the symbol's day before, from a table of one row per symbol and day.
+    """
+    b = bars.select("symbol", F.to_date("time").alias("_day"), "time", "close", F.struct("time", "close").alias("_bar"))
+    last = b.groupBy("symbol", "_day").agg(F.max_by("_bar", "time").alias("_last"))
+    before = last.select("symbol", "_day", F.lag("_last").over(Window.partitionBy("symbol").orderBy("_day")).alias("_before"))
+    in_day = b.withColumn("_prev", F.lag("_bar").over(Window.partitionBy("symbol", "_day").orderBy("time")))
+    prev = F.coalesce("_prev", "_before")
+    return in_day.join(before, ["symbol", "_day"]).select(
+        "symbol", "time", prev["time"].alias("prev_time"), pct_change("close", prev["close"]).alias("returns"))

@@ -56,6 +56,11 @@ def dedupe_bars(spark: SparkSession, root: str) -> DataFrame:
     return clean.dedupe_bars(MarketData(spark, root).minute_bars)
 
 
+def bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each bar and when it was current, so that a backtest sees only what was known then."""
+    return clean.bar_versions(MarketData(spark, root).minute_bars)
+
+
 def parse_dump(spark: SparkSession, root: str) -> DataFrame:
     return dump.parse_dump(MarketData(spark, root).dump_lines)
 
@@ -228,17 +233,17 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def correlate_with(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    return correlation.correlate_with(md.aligned, md.reference_symbol)
+    return correlation.correlate_with(md.aligned, md.reference_symbol, own=md.reference_aligned)
 
 
 def beta_to_reference(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    return correlation.beta_to(md.aligned, md.reference_symbol)
+    return correlation.beta_to(md.aligned, md.reference_symbol, own=md.reference_aligned)
 
 
 def lead_lag_to_reference(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    return correlation.lead_lag(md.returns, md.reference_symbol, MAX_LAG_MINUTES)
+    return correlation.lead_lag(md.returns, md.reference_symbol, MAX_LAG_MINUTES, own=md.reference_returns)
 
 
 def top_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:

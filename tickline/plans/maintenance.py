@@ -7,7 +7,6 @@ partitions' files untouched.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline import schema
+from tickline.functions.columns import strip_csv
 from tickline.operators import clean
-from tickline.session import checkpoint_root
+from tickline.plans.market import ticker_rows
+from tickline.session import checkpoint_root, run_folder
 from tickline.sources import sinks
 from tickline.sources.manifest import listed_files
 
@@ -59,7 +60,7 @@ def republish_symbols(spark: SparkSession, out: str, fresh_rows: DataFrame, symb
     rows ends with no rows. Returns the whole dataset afterwards.
     """
     chosen = sorted(set(symbols))
-    bars = clean.clean_bars(fresh_rows).where(F.col("symbol").isin(chosen))
+    bars = clean.clean_bars(ticker_rows(fresh_rows, chosen))
     sinks.publish_table(bars, out, "bars")
     written = {r["symbol"] for r in bars.select("symbol").distinct().collect()}  # at most len(symbols) rows
     clear_partitions(spark, sinks.dataset_path(out, "bars"), schema.BARS, [s for s in chosen if s not in written])
@@ -106,27 +107,25 @@ def resume_bar_ingest(spark: SparkSession, minute_bars: DataFrame, manifest: Dat
                       symbols_per_round: int = 64) -> DataFrame:
     """Ingest listed series rows into ``bars``, writing only symbols the ledger lacks.
 
-    Clean bars are first staged once as a table partitioned by symbol in the
-    output folder, cutting lineage. Then, round by round, a group of missing
-    symbols is published (replacing any half-written partition) and recorded
-    in the ledger. A stop between rounds loses nothing; a rerun with nothing
-    missing writes nothing.
+    The raw rows of the missing symbols are read once and their clean bars staged.
+    Then, round by round, a group of symbols is published from there (replacing any
+    half-written partition) and recorded in the ledger. A stop between rounds loses
+    nothing; a rerun with nothing missing writes nothing. The staged copy is removed.
     """
     run_id = uuid.uuid4().hex[:12]
-    rows = minute_bars.join(listed_files(manifest), "file_name", "left_semi")
-    bars = clean.clean_bars(rows)
     done = completed_symbols(spark, out).select("symbol").distinct()
-    todo = bars.join(done, "symbol", "left_anti")
-    counts = todo.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
-    pending = sorted(r["symbol"] for r in counts.select("symbol").collect())  # one row per listed symbol
-    if pending:
-        staging = sinks.dataset_path(out, f"_staging_{run_id}")
-        todo.write.partitionBy("symbol").parquet(staging)
-        staged = spark.read.schema(schema.BARS).parquet(staging).select(*schema.BAR_COLUMNS)
-        rounds = math.ceil(len(pending) / symbols_per_round)
-        for i in range(rounds):
-            group = pending[i * symbols_per_round:(i + 1) * symbols_per_round]
-            part = staged.where(F.col("symbol").isin(group))
-            sinks.publish_table(part, out, "bars")
-            record_completed(spark, out, counts.where(F.col("symbol").isin(group)), run_id)
+    missing = listed_files(manifest).withColumn("symbol", strip_csv("file_name")).join(done, "symbol", "left_anti")
+    if not missing.isEmpty():
+        staging = run_folder(spark, "ingest-staging")
+        try:
+            bars = clean.clean_bars(minute_bars.join(missing.select("file_name"), "file_name", "left_semi"))
+            sinks.publish_table(bars, staging, "bars")
+            staged = sinks.read_published(spark, staging, "bars", schema.BARS)
+            pending = sorted(r["symbol"] for r in staged.select("symbol").distinct().collect())  # at most the listed symbols
+            for i in range(0, len(pending), symbols_per_round):
+                part = staged.where(F.col("symbol").isin(pending[i:i + symbols_per_round]))
+                sinks.publish_table(part, out, "bars")
+                record_completed(spark, out, part.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows")), run_id)
+        finally:
+            sinks.remove_own_folder(spark, staging)
     return sinks.read_published(spark, out, "bars", schema.BARS)

@@ -20,6 +20,12 @@ from tickline.sources.tables import read_table
 TOLERANCE_SECONDS = 120  # forward as-of tolerance of the alignment
 
 
+def ticker_rows(minute_bars: DataFrame, symbols: list[str]) -> DataFrame:
+    """Raw rows of a few tickers; the literal file names reach the parquet reader, which skips other data."""
+    names = [name for s in symbols for name in (s + ".csv", s)]
+    return minute_bars.where(F.col("file_name").isin(names)).where(strip_csv("file_name").isin(symbols))
+
+
 class MarketData:
     def __init__(self, spark: SparkSession, root: str, tolerance_seconds: int = TOLERANCE_SECONDS):
         self.spark = spark
@@ -75,9 +81,7 @@ class MarketData:
         return self.reference[0] if self.reference else None
 
     def rows_of(self, symbols: list[str]) -> DataFrame:
-        """Raw rows of a few tickers; the literal file names reach the parquet reader, which skips other data."""
-        names = [name for s in symbols for name in (s + ".csv", s)]
-        return self.minute_bars.where(F.col("file_name").isin(names)).where(strip_csv("file_name").isin(symbols))
+        return ticker_rows(self.minute_bars, symbols)
 
     def reference_rows(self) -> DataFrame:
         """Raw rows of the reference ticker."""
@@ -99,6 +103,14 @@ class MarketData:
     def aligned(self) -> DataFrame:
         return align.align_returns(self.timeline, self.returns, self.tolerance_seconds)
 
+    @cached_property
+    def reference_returns(self) -> DataFrame:
+        return series.bar_returns(self.reference_clean)
+
+    @cached_property
+    def reference_aligned(self) -> DataFrame:
+        return align.align_returns(self.timeline, self.reference_returns, self.tolerance_seconds)
+
     @cached_property
     def symbols(self) -> list[str]:
         """Distinct tickers with clean bars, sorted: a manifest-sized list for pivots and grids."""

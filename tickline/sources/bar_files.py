@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.functions.columns import strip_csv
+from tickline import schema
+from tickline.functions.columns import parse_double, parse_whole, strip_csv
 from tickline.operators.series import normalize_columns
 from tickline.sources.manifest import listed_files
 
@@ -56,6 +57,25 @@ def read_bars(spark: SparkSession, root: str, files: list[str] | DataFrame | Non
         "open", "high", "low", "close", F.col("volume").cast("bigint").alias("volume"))
 
 
+def read_series_folder(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
+    """Scan the named files of a folder, in either header dialect, into standard bars, one row per line.
+
+    Both dialects name the same columns in the same order. A file with any other
+    header stops the job, since its prices could be in other places.
+    """
+    names = ["date", *_PRICE_NAMES["plain"]]
+    if not files:
+        return spark.createDataFrame([], schema.BARS)
+    raw = spark.read.schema(", ".join(f"{n} string" for n in names)).csv([os.path.join(root, f) for f in files])
+    header = F.concat_ws(",", *names)
+    known = header.isin([",".join(["date", *n]) for n in _PRICE_NAMES.values()])
+    line = F.when(~F.col("date").eqNullSafe(F.lit("date")), True).when(known, False) \
+            .otherwise(F.raise_error(F.concat(F.lit("Unknown header: "), header)).cast("boolean"))
+    return raw.withColumn("_file", F.col("_metadata.file_name")).where(line).select(
+        strip_csv("_file").alias("symbol"), F.trim("date").try_cast("timestamp_ntz").alias("time"),
+        *[parse_double(F.col(c)).alias(c) for c in schema.PRICE_COLUMNS], parse_whole(F.col("volume")).alias("volume"))
+
+
 def write_bar_files(bars: DataFrame, path: str, dialect: str = "plain") -> str:
     """Write one CSV folder per ticker in the given header dialect, rows in time order."""
     names = dict(zip(["open", "high", "low", "close", "volume"], _PRICE_NAMES[dialect]))

@@ -48,13 +48,28 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
     return df.select(*schema.fieldNames())
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files that stand directly in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return {s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()}
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def split_by_symbol(df: DataFrame, path: str, order: tuple[str, ...] = ("time",),
                     time_format: str = "yyyy-MM-dd HH:mm:ss") -> str:
     """Write one CSV folder per ticker (``symbol=<T>``), with a header, rows in ``order``.
