@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, fallback to n-grams and odd rows."""
 
+from pyspark.sql import functions as F
+
 from tests.helpers import data_root
 from tests.llm.rows import odd_documents
 from tickline.llm import language
@@ -43,3 +45,11 @@ def test_odd_rows(spark):
     empty = docs.limit(0)
     assert language.detect(empty, language.fit(empty)).count() == 0
     assert {r["lang_pred"] for r in language.detect(docs, language.fit(empty)).collect()} == {"und"}
+
+
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs)
+    assert kept.schema == docs.schema
+    want = [r for r in docs.collect() if any(c.isalpha() for c in r["text"] or "")]
+    assert want and sorted(map(str, kept.collect())) == sorted(map(str, want))

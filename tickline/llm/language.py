@@ -111,6 +111,10 @@ class Scorer(dict):
         return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum())
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` as a column ``doc`` of whole rows, with lang_pred and score (the best language's share of the odds).
 
@@ -127,8 +131,7 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct("*").alias("doc"), F.when(has_letter, F.col("text")).otherwise("").alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), F.when(has_letter(F.col("text")), F.col("text")).otherwise("").alias("text"))
     return rows.select("doc", predicted("text").alias("found")).select("doc", "found.lang_pred", "found.score")
 
 
@@ -146,5 +149,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, unchanged, whose language can be told; those without a letter go."""
-    return detect(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    """The documents, unchanged, whose language can be told; those without a letter go.
+
+    If no document has a language to learn from, every document with a letter stays.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    return detect(docs, model).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
