@@ -39,6 +39,32 @@ def test_groups_equal_all_pairs(spark):
     assert len(set(want)) > 20
 
 
+def test_short_texts_equal_all_pairs(spark):
+    rng = random.Random(3)
+    texts = []
+    for n in range(8, 36):
+        for _ in range(3):
+            words = made_up_text(rng, n).split()
+            texts += [" ".join(w) for w in (words, ["first", *words], [*words, "last"], words[:-2], [*words[:4], "other", *words[5:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_documents.groups(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force_groups(texts)
+    assert got[1] == got[2] == got[0] == 0  # 4 of 5 shingles shared
+
+
+def test_similar_short_texts_share_a_key():
+    rng = random.Random(4)
+    pairs = 0
+    for _ in range(20_000):
+        words = made_up_text(rng, rng.randint(1, 28)).split()
+        other = words[rng.randint(0, 3):len(words) - rng.randint(0, 3)] + made_up_text(rng, rng.randint(0, 3)).split()
+        a, b = (near_documents.shingles(" ".join(w), near_documents.WordHashes()) for w in (words, other))
+        if len(a) and len(b) and max(len(a), len(b)) <= near_documents.SHORT and near_documents.similar(a, b):
+            pairs += 1
+            assert set(near_documents.sketches(a)) & set(near_documents.sketches(b))
+    assert pairs > 1000
+
+
 def test_alignment_counts_shared_shingles():
     def shared(a, b, band):
         grams = [near_documents.shingles(" ".join(map(str, t)), near_documents.WordHashes()) for t in (a, b)]

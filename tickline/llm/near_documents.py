@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from tickline.session import ship_package
 WORDS = re.compile(r"\w+")
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES, SAMPLED = 24, 6
+SKETCHES, SAMPLED = 32, 6
+SHORT, SHORT_SAMPLED = 24, 3
 LEADERS = 4
 
 
@@ -62,10 +64,15 @@ def sketches(grams: np.ndarray) -> list[int]:
     """Keys of a text given as shingles; texts of like wording in like order share keys.
 
     Each key takes the ``SAMPLED`` shingles that a hash function ranks lowest and
-    hashes them in text order.
+    hashes them in text order. In texts of few shingles one change can touch all
+    such keys, so texts of up to ``SHORT`` shingles have the keys of ``short_keys``,
+    and those too short to be similar to a longer text have no others.
     """
     if not len(grams):
         return []
+    short = short_keys(grams) if len(grams) <= SHORT else []
+    if len(grams) * 5 <= SHORT * 4:
+        return short
     picked = []
     for k in range(SKETCHES):
         rank = mixed(grams ^ np.uint64(0xD1B54A32D192ED03 * (k + 1) & 0xFFFFFFFFFFFFFFFF))
@@ -74,6 +81,22 @@ def sketches(grams: np.ndarray) -> list[int]:
     keys = np.arange(SKETCHES, dtype=np.uint64)
     for in_order in np.transpose(picked):
         keys = mixed(keys + in_order)
+    return short + keys.astype(np.int64).tolist()
+
+
+def short_keys(grams: np.ndarray) -> list[int]:
+    """Keys of which two similar texts always share one.
+
+    Similar texts share at least 4 of 5 shingles of either. With all shingles in
+    one fixed order, the lowest ``SHORT_SAMPLED`` shared ones are therefore among the
+    lowest of each text, at most a fifth of its length further up. Every choice of
+    ``SHORT_SAMPLED`` of those, hashed in text order, is a key.
+    """
+    lowest = np.sort(np.argsort(mixed(grams), kind="stable")[:len(grams) // 5 + SHORT_SAMPLED])
+    choices = np.array(list(combinations(grams[lowest].tolist(), min(SHORT_SAMPLED, len(lowest)))), np.uint64)
+    keys = np.full(len(choices), SKETCHES, np.uint64)
+    for in_order in choices.T:
+        keys = mixed(keys + in_order)
     return keys.astype(np.int64).tolist()
 
 
