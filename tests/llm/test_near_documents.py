@@ -79,6 +79,15 @@ def test_alignment_counts_shared_shingles():
     assert shared([1] * 20, [1] * 15, 5) == 11
 
 
+def test_texts_exactly_at_the_threshold_are_similar():
+    hashes = near_documents.WordHashes()
+    for shared in range(4, 400, 4):
+        words = [str(i) for i in range(shared * 5 // 4 + 4)]
+        whole, start, end = (near_documents.shingles(" ".join(w), hashes) for w in (words, words[:shared + 4], words[-shared - 4:]))
+        assert near_documents.similar(whole, start) and near_documents.similar(end, whole), shared
+        assert not near_documents.similar(whole, start[:-1]), shared
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     got = {r["doc_id"]: r["group_id"] for r in near_documents.groups(docs).collect()}

@@ -20,7 +20,7 @@ from tickline.session import ship_package
 
 WORDS = re.compile(r"\w+")
 SHINGLE = 5
-SIMILARITY = 0.8
+SHARED, OF = 4, 5  # the least similarity, as a fraction of whole numbers so that texts exactly at it count
 SKETCHES, SAMPLED = 32, 6
 SHORT, SHORT_SAMPLED = 24, 3
 LEADERS = 4
@@ -71,7 +71,7 @@ def sketches(grams: np.ndarray) -> list[int]:
     if not len(grams):
         return []
     short = short_keys(grams) if len(grams) <= SHORT else []
-    if len(grams) * 5 <= SHORT * 4:
+    if len(grams) * OF <= SHORT * SHARED:
         return short
     picked = []
     for k in range(SKETCHES):
@@ -121,12 +121,12 @@ def shared_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two texts, given as shingles, share in order at least ``SIMILARITY`` of all their shingles."""
+    """Whether two texts, given as shingles, share in order at least ``SHARED`` of ``OF`` of all their shingles."""
     if not len(a) or not len(b):
         return len(a) == len(b)
-    needed = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
+    needed = -(-SHARED * (len(a) + len(b)) // (SHARED + OF))  # rounded up
     # A match moves by no more than the shingles that have none, so this band loses nothing.
-    return min(len(a), len(b)) >= needed and shared_in_order(a, b, int(len(a) + len(b) - 2 * needed)) >= needed
+    return min(len(a), len(b)) >= needed and shared_in_order(a, b, len(a) + len(b) - 2 * needed) >= needed
 
 
 def sketched(docs: DataFrame) -> DataFrame:
