@@ -50,3 +50,22 @@ def test_a_notice_with_changed_words(spark):
              "Redistribution and use in source and binary forms, with or without changes, are permitted"]
     rows = sorted(licenses.scan(odd_documents(spark, texts)).collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"]))
     assert [r["labels"] for r in rows[:3]] == ["mit", "", "bsd"]
+
+
+def test_later_parts_of_a_notice_are_found_alone(spark):
+    warranty = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS%s
+        BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"""
+    texts = [warranty % " OR COPYRIGHT HOLDERS",
+             "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+             "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+             "compiled binary, for any purpose, commercial or non-commercial, and by any means. " + warranty % "",
+             "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+             '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+             "The software is provided to all members of the club, and any of them may use it for a particular purpose."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["labels"] for r in licenses.scan(docs).orderBy("doc_id").collect()] == ["mit", "bsd", "public-domain", "apache", ""]
+
+
+def test_every_template_fits_its_votes():
+    assert all(len(text.split()) - 1 <= 64 for _, text in licenses.PHRASES + licenses.NOTICES)

@@ -14,7 +14,8 @@ PHRASES = [
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 ]
-# Notices that may differ in some words: (label, opening words of the published notice).
+# Notices that may differ in some words: (label, words of one part of the published notice). Each part is found by itself
+# and has at most 64 word pairs. Parts that two licenses have in common are left to the words that tell them apart.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
@@ -23,6 +24,29 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+               "as is basis without warranties or conditions of any kind either express or implied"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+            "disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied warranties including "
+            "but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("bsd", "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or "
+            "consequential damages including but not limited to procurement of substitute goods or services"),
+    ("gpl", "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+            "warranty of merchantability or fitness for a particular purpose"),
+    ("gpl", "you should have received a copy of the gnu general public license along with this program"),
+    ("mit", "to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+            "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "shall the authors or copyright holders be liable for any claim"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("public-domain", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or "
+                      "as a compiled binary for any purpose commercial or non commercial and by any means"),
+    ("public-domain", "the author or authors of this software dedicate any and all copyright interest in the software to the public domain"),
 ]
 NOTICE_SHARE = 0.7
 SLACK = 3
