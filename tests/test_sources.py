@@ -130,15 +130,20 @@ def test_lookup_reads_one_partition(spark, tmp_path):
     assert q.count() == 1
 
 
-def test_limited_jobs_take_the_first_tickers(spark, tmp_path):
+def test_jobs_take_the_files_of_a_given_manifest(spark, tmp_path):
     import os
     from tickline.plans import jobs
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    got = jobs.publish_returns(spark, root, out=str(tmp_path / "r"), limit=4)
-    firsts = [r["symbol"] for r in manifest_src.first_entries(spark.read.parquet(os.path.join(root, "manifest.parquet")), 4).collect()]
-    assert {r["symbol"] for r in got.select("symbol").distinct().collect()} <= set(firsts)
-    bars = jobs.ingest_bar_files(spark, root, out=str(tmp_path / "b"), limit=4)
-    assert {r["symbol"] for r in bars.select("symbol").distinct().collect()} <= set(firsts)
+    landed = spark.read.parquet(os.path.join(root, "manifest.parquet"))
+    firsts = manifest_src.first_entries(landed, 4).collect()
+    names, symbols = ({r[c] for r in firsts} for c in ("file_name", "symbol"))
+    manifest = landed.where(F.trim("entry").isin(names))
+    got = jobs.publish_returns(spark, root, out=str(tmp_path / "r"), manifest=manifest)
+    found = {r["symbol"] for r in got.select("symbol").distinct().collect()}
+    assert found and found <= symbols
+    bars = jobs.ingest_bar_files(spark, root, out=str(tmp_path / "b"), manifest=manifest)
+    assert {r["symbol"] for r in bars.select("symbol").distinct().collect()} == found
+    assert {r["file_name"] for r in spark.read.parquet(str(tmp_path / "b" / "missing_files")).collect()} <= names
 
 
 def test_as_timeseries_orders_each_partition(spark):
