@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -174,28 +175,26 @@ def test_asof_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_blocked_correlation_equals_pairwise_join(spark, scale):
-    from tests.helpers import assert_frames_match, data_root
-    from tickline.plans.market import MarketData
-    md = MarketData(spark, data_root(scale))
-    want = correlation.correlation_matrix(md.aligned).toPandas()
-    got = correlation.correlation_matrix_blocked(md.aligned, block_size=7, chunk_times=500).toPandas()
-    assert_frames_match(got, want, ["symbol", "other"], rel=1e-7, abs_tol=1e-9)
-
-
-def test_blocked_correlation_fixture(spark):
-    x = [1.0, 2.0, 3.0, 4.0]
-    others = {"B": [2, 4, 6, 8], "C": [4, 3, 2, 1], "D": [1, 3, 2, 4], "E": [1, 3, 2, None], "F": [5, 5, 5, 5]}
-    rows = [("A", at(i), v) for i, v in enumerate(x)]
-    for s, vals in others.items():
-        rows += [(s, at(i), None if v is None else float(v)) for i, v in enumerate(vals)]
-    aligned = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, returns double")
-    got = {(r["symbol"], r["other"]): (r["n"], r["correlation"]) for r in
-           correlation.correlation_matrix_blocked(aligned, block_size=2, chunk_times=3).collect()}
-    assert got[("A", "B")][0] == 4 and math.isclose(got[("A", "B")][1], 1.0)
-    assert math.isclose(got[("A", "D")][1], 0.8) and math.isclose(got[("E", "A")][1], 0.5)
-    assert got[("A", "F")] == (4, None)
+@pytest.mark.parametrize("tickers", [1, 2000])
+def test_pair_statistics_equal_pairwise_computation(spark, tickers):
+    """One block of tickers or several; constant, sparse and missing series; dates without shared times."""
+    rng = np.random.default_rng(3)
+    series = {f"T{i}": {at(int(t) * 211): float(v) for t, v in zip(rng.choice(900, 400, replace=False), rng.normal(size=400))} for i in range(9)}
+    series |= {"FLAT": {at(t * 211): 0.5 for t in range(900)}, "ZERO": {at(t * 211): 0.0 for t in range(900)},
+               "TWO": {at(0): 1.0, at(211): 2.0}, "ONE": {at(211): 1.0}, "NONE": {at(0): None}}
+    aligned = spark.createDataFrame([(s, t, v) for s, xs in series.items() for t, v in xs.items()], "symbol string, time timestamp_ntz, returns double")
+    got = {(r.symbol, r.other): (r.n, r.correlation) for r in correlation.correlation_matrix(aligned, tickers=tickers).collect()}
+    want = {}
+    for a, x in series.items():
+        for b, y in series.items():
+            shared = [t for t in x if a != b and x[t] is not None and y.get(t) is not None]
+            if shared:
+                u, v = np.array([x[t] for t in shared]), np.array([y[t] for t in shared])
+                varies = len(shared) > 1 and np.ptp(u) and np.ptp(v)
+                want[a, b] = len(shared), np.corrcoef(u, v)[0, 1] if varies else None
+    assert got.keys() == want.keys()
+    for pair, (n, r) in want.items():
+        assert got[pair][0] == n and (got[pair][1] is None if r is None else math.isclose(got[pair][1], r, abs_tol=1e-9)), pair
 
 
 def test_numbering_is_stable_after_a_shuffle(spark):

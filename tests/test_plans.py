@@ -35,9 +35,9 @@ def test_asof_join_spreads_by_time_bucket(spark):
     assert "SinglePartition" not in plan and "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-def test_correlation_reuses_the_aligned_side(spark):
+def test_correlation_aligns_once_and_joins_no_pairs(spark):
     plan = final_plan(batch.correlation_matrix(spark, data_root("sf0.001")))
-    assert "ReusedExchange" in plan
+    assert plan.count("FlatMapGroupsInArrow") == 1 and plan.count("Join") <= 2
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 

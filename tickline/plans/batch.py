@@ -228,7 +228,8 @@ def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return correlation.correlation_matrix(MarketData(spark, root).aligned)
+    md = MarketData(spark, root)
+    return correlation.correlation_matrix(md.aligned, tickers=md.ticker_count)
 
 
 def correlate_with(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +249,8 @@ def lead_lag_to_reference(spark: SparkSession, root: str) -> DataFrame:
 
 def top_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The strongest positive pairs: a top-k over the unordered correlation rows."""
-    pairs = correlation.correlation_matrix(MarketData(spark, root).aligned, ordered=False)
+    md = MarketData(spark, root)
+    pairs = correlation.correlation_matrix(md.aligned, ordered=False, tickers=md.ticker_count)
     strong = pairs.where((F.col("n") >= STRONG_PAIR_MIN_N) & F.col("correlation").isNotNull())
     top = strong.orderBy(F.col("correlation").desc(), "symbol", "other").limit(TOP_PAIRS)
     w = Window.orderBy(F.col("correlation").desc(), "symbol", "other")
@@ -257,7 +259,7 @@ def top_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    pairs = correlation.correlation_matrix(md.aligned, ordered=False).where(F.col("correlation").isNotNull())
+    pairs = correlation.correlation_matrix(md.aligned, ordered=False, tickers=md.ticker_count).where(F.col("correlation").isNotNull())
     sectors = sector_of(md.listings)
     a = sectors.select(F.col("symbol").alias("symbol"), F.col("sector").alias("_sa"))
     b = sectors.select(F.col("symbol").alias("other"), F.col("sector").alias("_sb"))
@@ -284,7 +286,7 @@ REGIMES = 3
 
 def correlation_clusters(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    pairs = correlation.correlation_matrix(md.aligned, ordered=False)
+    pairs = correlation.correlation_matrix(md.aligned, ordered=False, tickers=md.ticker_count)
     symbols = md.clean.select("symbol").distinct()
     return graph.correlation_clusters(symbols, pairs, CLUSTER_MIN_N, CLUSTER_MIN_CORRELATION)
 
@@ -327,7 +329,7 @@ def return_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_sector_from_returns(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
-    pairs = correlation.correlation_matrix(md.aligned)
+    pairs = correlation.correlation_matrix(md.aligned, tickers=md.ticker_count)
     return learning.predict_sectors(pairs, sector_of(md.listings), md.clean.select("symbol").distinct(), SECTOR_NEIGHBOURS,
                            STRONG_PAIR_MIN_N)
 
@@ -351,4 +353,5 @@ def return_drawdowns(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose correlation on the latest trading day departs from their correlation before it."""
-    return correlation.correlation_changes(MarketData(spark, root).aligned, min_n=STRONG_PAIR_MIN_N)
+    md = MarketData(spark, root)
+    return correlation.correlation_changes(md.aligned, min_n=STRONG_PAIR_MIN_N, tickers=md.ticker_count)

@@ -111,6 +111,11 @@ class MarketData:
     def reference_aligned(self) -> DataFrame:
         return align.align_returns(self.timeline, self.reference_returns, self.tolerance_seconds)
 
+    @cached_property
+    def ticker_count(self) -> int:
+        """About how many tickers have rows, from the file names alone."""
+        return self.minute_bars.select(F.approx_count_distinct("file_name")).first()[0]
+
     @cached_property
     def symbols(self) -> list[str]:
         """Distinct tickers with clean bars, sorted: a manifest-sized list for pivots and grids."""

@@ -70,3 +70,11 @@ BARS = T.StructType([
 
 BAR_COLUMNS = [f.name for f in BARS.fields]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
+
+KINDS = {"string": T.StringType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType(), "double": T.DoubleType(),
+         "bigint": T.LongType(), "int": T.IntegerType(), "boolean": T.BooleanType()}
+
+
+def table(columns: str) -> T.StructType:
+    """A schema written as 'name kind, name kind'; unlike Spark's own parser, it needs no session."""
+    return T.StructType([T.StructField(name, KINDS[kind]) for name, kind in (c.split() for c in columns.split(","))])

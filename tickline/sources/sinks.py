@@ -8,6 +8,7 @@ untouched and a rerun gives the same dataset, not a second copy.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,6 +32,35 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: tuple[str,
     return path
 
 
+def replace_partitions(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...], order: tuple[str, ...] = ()) -> None:
+    """Replace the partitions of dataset ``name`` that ``df`` has rows for; ``df`` may read the dataset itself.
+
+    The new partitions are first written whole beside the dataset and only then put
+    in place, so a stop at any point loses no row: ``finish_replacing`` repeats an
+    interrupted replacement.
+    """
+    spark, staged = df.sparkSession, f"{root}/_staged/{name}/{uuid.uuid4().hex}"
+    df.repartitionByRange(*partition_by, *order).sortWithinPartitions(*partition_by, *order) \
+      .write.partitionBy(*partition_by).parquet(f"{staged}/rows")
+    _put_in_place(spark, staged, root, name, df.schema, partition_by)
+    remove_own_folder(spark, staged)
+
+
+def _put_in_place(spark: SparkSession, staged: str, root: str, name: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
+    spark.read.schema(schema).parquet(f"{staged}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+         .partitionBy(*partition_by).parquet(dataset_path(root, name))
+    fs, done = _file_system(spark, f"{staged}/_done")
+    fs.create(done).close()
+
+
+def finish_replacing(spark: SparkSession, root: str, name: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
+    """Put partitions in place that were written whole when ``replace_partitions`` was stopped."""
+    fs, folder = _file_system(spark, f"{root}/_staged/{name}")
+    for staged in [s.getPath().toString() for s in fs.listStatus(folder)] if fs.exists(folder) else []:
+        if exists(spark, f"{staged}/rows/_SUCCESS") and not exists(spark, f"{staged}/_done"):
+            _put_in_place(spark, staged, root, name, schema, partition_by)
+
+
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write a whole small dataset, replacing any earlier one."""
     path = dataset_path(root, name)
