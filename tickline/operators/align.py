@@ -10,7 +10,7 @@ emitted into those two buckets and joined to the timeline on the bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import micros_since_1970, time_bucket
@@ -72,3 +72,32 @@ def align_wide(timeline: DataFrame, aligned: DataFrame, symbols: list[str], valu
     pivoted = aligned.groupBy("time").pivot("symbol", symbols).agg(F.first(value)).toDF("time", *numbered)
     wide = timeline.select("time").join(pivoted, "time", "left")
     return wide.select("time", *[F.col(c).cast("double") for c in numbered]).toDF("time", *[f"{prefix}{s}" for s in symbols])
+
+
+def fill_bars(timeline: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ticker's bars on the timeline, with gaps filled by its last close at zero volume.
+
+    Rows start at a ticker's first bar with a close and run to the timeline's end:
+    (symbol, time, prices, volume, filled). A bar without a close counts as a gap. The last close
+    is carried within a ticker's date; what it was when the date began comes from a
+    table of the last closes of all dates, so no task holds a whole ticker.
+    """
+    values = ["open", "high", "low", "close", "volume"]
+    priced = bars.where(F.col("time").isNotNull() & F.col("close").isNotNull()).select("symbol", F.to_date("time").alias("date"), "time", F.struct("time", *values).alias("bar"))
+    minutes = timeline.where(F.col("time").isNotNull()).groupBy(F.to_date("time").alias("date")).agg(F.collect_set("time").alias("times"))  # a day's minutes
+    days = [r[0] for r in minutes.select("date").collect()]  # calendar dates
+    ends = priced.groupBy("symbol", "date").agg(F.max("bar").alias("end"))
+    shown = F.filter(F.array(*[F.lit(d) for d in days]).cast("array<date>"), lambda d: d >= F.col("first"))
+    grid = ends.groupBy("symbol").agg(F.min("date").alias("first")).select("symbol", F.explode(shown).alias("date"), F.lit(True).alias("shown"))
+    dates = ends.unionByName(grid, allowMissingColumns=True).groupBy("symbol", "date").agg(F.max("end").alias("end"), F.max("shown").alias("shown"))
+    earlier = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = dates.withColumn("before", F.last("end.close", ignorenulls=True).over(earlier)).where("shown").select("symbol", "date", "before")
+    points = dates.join(minutes, "date").select("symbol", "date", "before", F.explode("times").alias("time"), F.lit(True).alias("shown"))
+
+    so_far = Window.partitionBy("symbol", "date").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = points.unionByName(priced, allowMissingColumns=True).withColumn("last", F.max("bar").over(so_far)).where("shown")
+    exact = F.coalesce(F.col("last.time") == F.col("time"), F.lit(False))
+    close = F.coalesce("last.close", "before")
+    return carried.where(close.isNotNull()).select(
+        "symbol", "time", *[F.when(exact, F.col(f"last.{c}")).otherwise(close).alias(c) for c in values[:-1]],
+        F.when(exact, F.col("last.volume")).otherwise(0).alias("volume"), (~exact).alias("filled"))

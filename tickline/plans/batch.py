@@ -219,6 +219,12 @@ def align_returns_filled(spark: SparkSession, root: str) -> DataFrame:
     return align.align_filled(md.timeline, md.aligned, md.symbols)
 
 
+def filled_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticker's bars on the reference timeline, gaps filled with the last close at zero volume."""
+    md = MarketData(spark, root)
+    return align.fill_bars(md.timeline, md.clean)
+
+
 def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
     md = MarketData(spark, root)
     return coverage.symbol_coverage(md.clean, md.aligned, md.timeline)
