@@ -86,7 +86,7 @@ def fake_quotes(symbol, interval):
 
 def test_fetcher_runs_on_executors_and_parses(spark):
     symbols = spark.createDataFrame([("AAA",), ("BBB",), ("BAD",), ("AAA",)], "symbol string")
-    responses = fetch.fetch_intraday(symbols, fake_quotes, partitions=2)
+    responses = fetch.fetch_intraday(symbols, fake_quotes, at_once=2)
     bars = fetch.intraday_bars(responses)
     assert bars.count() == 4
     assert fetch.failures(responses).count() == 1
@@ -191,9 +191,13 @@ def test_listed_quotes_job_goes_on_after_a_failed_request(spark, tmp_path):
     from tickline.sources import fetch
 
     def service(symbol, interval):  # made-up answers for the test
+        if symbol == "LATE":
+            raise TimeoutError("no answer")
         return (503, None) if symbol == "BAD" else (200, fetch.BODY_HEADER + "\n2026-03-02 09:30:00,1,2,0.5,1.5,10")
 
-    listings = spark.createDataFrame([("A",), ("A",), ("BAD",), (None,)], "symbol string")
+    listings = spark.createDataFrame([("A",), ("A",), ("BAD",), ("LATE",), (None,)], "symbol string")
     got = jobs.publish_listed_quotes(spark, listings, lambda s: fetch.fetch_intraday(s, service), str(tmp_path))
     assert [(r["symbol"], r["close"]) for r in got.collect()] == [("A", 1.5)]
-    assert [r[0] for r in spark.read.parquet(f"{tmp_path}/symbols_without_quotes").collect()] == ["BAD"]
+    assert {r[0] for r in spark.read.parquet(f"{tmp_path}/symbols_without_quotes").collect()} == {"BAD", "LATE"}
+    failed = fetch.failures(spark.read.parquet(f"{tmp_path}/responses")).collect()
+    assert {(r["symbol"], r["status"], r["reason"]) for r in failed} == {("BAD", 503, "status 503"), ("LATE", None, "TimeoutError: no answer")}

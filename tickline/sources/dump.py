@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import parse_datetime, parse_double, parse_whole
-from tickline.operators.ordering import file_order, number_rows
+from tickline.operators.ordering import file_order, nth_smallest
 
 DUMP_FIELDS = 8  # ticker, date, open, high, low, close, volume, flag
 
@@ -33,10 +33,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def skip_lines(lines: DataFrame, n: int) -> DataFrame:
-    """Drop the first ``n`` lines in line_no order, found by distributed numbering."""
+    """Drop the first ``n`` lines in line_no order: the last one's number is found first, then it is a plain filter."""
     if n <= 0:
         return lines
-    return number_rows(lines, ["line_no"], name="_pos", split="line_no").where(F.col("_pos") > n).drop("_pos")
+    last = nth_smallest(lines, "line_no", n)
+    return lines.where(F.lit(False) if last is None else F.col("line_no") > last)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_by: tuple[
 def _put_in_place(spark: SparkSession, staged: str, root: str, name: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
     spark.read.schema(schema).parquet(f"{staged}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
          .partitionBy(*partition_by).parquet(dataset_path(root, name))
-    fs, done = _file_system(spark, f"{staged}/_done")
-    fs.create(done).close()
+    create_file(spark, f"{staged}/_done")
 
 
 def finish_replacing(spark: SparkSession, root: str, name: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
@@ -94,6 +93,18 @@ def file_names(spark: SparkSession, path: str) -> set[str]:
     return {s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()}
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, size, time of change) of the files that stand directly in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which other jobs see at once or not at all."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made in this run."""
     fs, hpath = _file_system(spark, path)
