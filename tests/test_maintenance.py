@@ -32,7 +32,7 @@ def files_of(path):
 def test_resume_writes_only_missing_symbols_and_then_nothing(spark, tmp_path):
     out = str(tmp_path)
     rows = raw_rows(spark, ["AAA", "BBB", "CCC", "DDD"])
-    manifest = spark.createDataFrame([(i, f"{s}.csv") for i, s in enumerate(["AAA", "BBB", "CCC", "DDD"])], schema.MANIFEST)
+    manifest = spark.createDataFrame([(i, f"{s}.csv") for i, s in enumerate(["AAA", "BBB", "CCC", "DDD", "EMPTY"])], schema.MANIFEST)
     bars = clean.clean_bars(rows)
     done = bars.where(F.col("symbol").isin("AAA", "BBB"))
     sinks.publish_table(done, out, "bars")
@@ -44,8 +44,9 @@ def test_resume_writes_only_missing_symbols_and_then_nothing(spark, tmp_path):
         [("AAA", 5), ("BBB", 5), ("CCC", 5), ("DDD", 5)]
     after = files_of(os.path.join(out, "bars"))
     assert all(after.get(p) == t for p, t in kept.items())
-    maintenance.resume_bar_ingest(spark, rows, manifest, out)
-    assert files_of(os.path.join(out, "bars")) == after
+    everything = files_of(out)
+    maintenance.resume_bar_ingest(spark, rows, manifest, out)  # also listed files without rows are done
+    assert files_of(out) == everything
 
 
 def test_late_batch_merges_once(spark, tmp_path):

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tickline import schema
 from tickline.operators import clean
+from tickline.sources import fetch
 from tickline.streaming import bars, feeds
 from tickline.streaming.common import run_to_end
 from tests.helpers import assert_frames_match
@@ -155,3 +158,49 @@ def test_alignment_is_completed_after_a_stop_between_its_writes(spark, tmp_path)
         aligned.append(sorted((r["symbol"], r["time"], r["bar_time"]) for r in bars.read_aligned(spark, out).collect()))
     assert ("AAA", m(7), m(7)) in aligned[0] and ("BBB", m(0), m(0)) in aligned[0]
     assert aligned[0] == aligned[1]
+
+
+def test_a_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monkeypatch):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, BATCHES)
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    land(spark, landing, [LATER], start=len(BATCHES))
+
+    def stop(spark, staged, root, name, *args):  # the old partitions are gone, the new ones not in place yet
+        for folder in (tmp_path / "out" / "bars").glob("symbol=AAA"):
+            folder.rename(tmp_path / "removed")
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(bars.sinks, "_put_in_place", stop)
+        with pytest.raises(Exception, match="InterruptedError"):
+            run_to_end(bars.ingest_upserts(spark, landing, out))
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    want = clean.clean_bars(all_rows(spark, [*BATCHES, LATER]), with_ingested=True)
+    assert {tuple(r) for r in bars.read_upserted_bars(spark, out).collect()} == {tuple(r) for r in want.select(*bars.UPSERT_COLUMNS).collect()}
+
+
+def test_upserts_read_only_the_dates_of_a_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, BATCHES)
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    plan = bars.stored_bars(spark, out, "bars", [m(0).date()])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*date#\d+ (=|IN)", plan)
+
+
+def test_a_minute_twice_in_one_response_counts_as_in_the_batch_job(spark, tmp_path):
+    """Made-up response that names one minute twice; the line nearest the top counts."""
+    body = fetch.BODY_HEADER + "\n2026-03-02 09:30:00,1,1,1,1,1\n2026-03-02 09:30:00,9,9,9,9,9"
+    rows = spark.createDataFrame([(1, "AAA", "1min", m(5), 200, body)], schema.FETCH_RESPONSES)
+    rows.write.parquet(str(tmp_path / "landing"))
+    run_to_end(feeds.fetch_upserts(spark, str(tmp_path / "landing"), str(tmp_path / "out")))
+    got = feeds.fetched_bars(spark, str(tmp_path / "out")).collect()
+    assert [r["close"] for r in got] == [r["close"] for r in fetch.intraday_bars(rows).collect()] == [1.0]
+
+
+def test_dump_split_starts_again_after_a_stop_left_no_header(spark, tmp_path):
+    lines = [(1, "ticker,date,open,high,low,close,volume,flag"), (2, "aaa,2026-03-02 09:30:00,1,1,1,1,5,x")]
+    spark.createDataFrame(lines, schema.DUMP_LINES).write.parquet(str(tmp_path / "landing"))
+    (tmp_path / "out" / "_header").mkdir(parents=True)
+    run_to_end(feeds.dump_split(spark, str(tmp_path / "landing"), str(tmp_path / "out")))
+    assert [r["symbol"] for r in feeds.read_split(spark, str(tmp_path / "out")).collect()] == ["AAA"]

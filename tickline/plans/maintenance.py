@@ -122,6 +122,8 @@ def resume_bar_ingest(spark: SparkSession, minute_bars: DataFrame, manifest: Dat
             sinks.publish_table(bars, staging, "bars")
             staged = sinks.read_published(spark, staging, "bars", schema.BARS)
             pending = sorted(r["symbol"] for r in staged.select("symbol").distinct().collect())  # at most the listed symbols
+            empty = missing.select("symbol").distinct().join(staged.select("symbol").distinct(), "symbol", "left_anti")
+            record_completed(spark, out, empty.withColumn("rows", F.lit(0).cast("bigint")), run_id)  # listed files without rows
             for i in range(0, len(pending), symbols_per_round):
                 part = staged.where(F.col("symbol").isin(pending[i:i + symbols_per_round]))
                 sinks.publish_table(part, out, "bars")

@@ -9,6 +9,8 @@ after a failure changes nothing.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,9 @@ UPSERT_BARS_SCHEMA = T.StructType(schema.BARS.fields[:] + [T.StructField("ingest
 UPSERT_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "ingested_at"]
 
 
+PARTITIONS = ("symbol", "date")
+
+
 def returns_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the open-to-close return of every landed row with a time to dataset ``returns_log``."""
     rows = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
@@ -52,6 +57,17 @@ def dedupe_log(spark: SparkSession, landing: str, out: str, trigger: dict | None
     return start(writer, trigger)
 
 
+def stored_bars(spark: SparkSession, out: str, name: str, dates: list) -> DataFrame:
+    """The upserted bars of some calendar dates, with their ``date``; no other partition is opened."""
+    path = sinks.dataset_path(out, name)
+    stored = spark.read.schema(UPSERT_BARS_SCHEMA).parquet(path) if sinks.exists(spark, path) else spark.createDataFrame([], UPSERT_BARS_SCHEMA)
+    return stored.where(F.col("date").isin(dates) if dates else F.lit(False))
+
+
+def dates_of(column: DataFrame) -> list:
+    return sorted(r[0] for r in column.distinct().collect())  # calendar dates of one micro-batch
+
+
 def read_upserted_bars(spark: SparkSession, out: str, name: str = "bars") -> DataFrame:
     path = sinks.dataset_path(out, name)
     if not sinks.exists(spark, path):
@@ -63,22 +79,19 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str =
     """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by (symbol, date).
 
     Only (symbol, date) partitions where an incoming row beats the stored one
-    are rewritten; repeats of stored rows change nothing. The merged rows are
-    checkpointed first, because the write replaces partitions of the folder
-    the merge reads from.
+    are rewritten; repeats of stored rows change nothing. New partitions are written
+    whole before they take the old ones' place, so a stop loses no row.
     """
     checkpoint_root(spark)
+    sinks.finish_replacing(spark, out, name, UPSERT_BARS_SCHEMA, PARTITIONS)
     incoming = incoming.withColumn("date", F.to_date("time"))
     touched = incoming.select("symbol", "date").distinct()
-    current = read_upserted_bars(spark, out, name).withColumn("date", F.to_date("time")) \
-        .join(touched, ["symbol", "date"], "left_semi")
-    winners = clean.winning_rows(current, incoming)
+    current = stored_bars(spark, out, name, dates_of(touched.select("date"))).join(touched, ["symbol", "date"], "left_semi")
+    winners = clean.winning_rows(current, incoming).checkpoint()
     changed = winners.select("symbol", "date").distinct()
     kept = current.join(changed, ["symbol", "date"], "left_semi")
-    merged = clean.merge_latest(kept, winners).withColumn("date", F.to_date("time")).checkpoint()
-    merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-          .partitionBy("symbol", "date").parquet(sinks.dataset_path(out, name))
+    merged = clean.merge_latest(kept, winners).withColumn("date", F.to_date("time"))
+    sinks.replace_partitions(merged.select(UPSERT_BARS_SCHEMA.fieldNames()), out, name, PARTITIONS, ("time",))
 
 
 def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -220,16 +233,11 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
         incoming = clean.latest_rows(rows).select(*UPSERT_COLUMNS)
         upsert_bars(spark, incoming, out)
         # The dates follow from the batch alone: if a replay finds its bars stored already, it still aligns them.
-        dates = incoming.select(F.explode(F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") - lag))))
-                                .alias("date")).distinct()
+        dates = dates_of(incoming.select(F.explode(F.array(F.to_date("time"), F.to_date(F.col("time") - lag)))))
         # Bars that can serve timeline times on those dates: the dates themselves and, for
         # times just before midnight, the first minutes of the next date.
-        stored = read_upserted_bars(spark, out).withColumn("date", F.to_date("time"))
-        near = stored.join(dates, "date", "left_semi").unionByName(
-            stored.join(dates.select(F.date_add("date", 1).alias("date")), "date", "left_semi"))
-        bars = near.drop("date")
-        timeline = align.reference_timeline(bars, reference_symbol).join(
-            dates, F.to_date(F.col("time")) == dates["date"], "left_semi")
+        bars = stored_bars(spark, out, "bars", sorted({*dates, *(d + timedelta(days=1) for d in dates)})).select(*UPSERT_COLUMNS)
+        timeline = align.reference_timeline(bars, reference_symbol).where(F.to_date("time").isin(dates) if dates else F.lit(False))
         returns = bars.select("symbol", "time", bar_return().alias("returns"))
         aligned = align.align_returns(timeline, returns, tolerance_seconds).withColumn("date", F.to_date("time"))
         checkpoint_root(spark)

@@ -33,8 +33,8 @@ def lookup_answers(spark: SparkSession, landing: str, manifest: DataFrame, out:
 FETCHED_SCHEMA = T.StructType([T.StructField("time", T.TimestampNTZType()),
                                *[T.StructField(c, T.DoubleType()) for c in ["open", "high", "low", "close"]],
                                T.StructField("volume", T.LongType()), T.StructField("request_id", T.LongType()),
-                               T.StructField("requested_at", T.TimestampNTZType()), T.StructField("symbol", T.StringType()),
-                               T.StructField("date", T.DateType())])
+                               T.StructField("requested_at", T.TimestampNTZType()), T.StructField("line", T.IntegerType()),
+                               T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())])
 
 
 def read_fetched(spark: SparkSession, out: str) -> DataFrame:
@@ -68,15 +68,15 @@ def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | N
              .parquet(sinks.dataset_path(out, "fetch_failures"))
         checkpoint_root(spark)
         rows = fetch.response_bars(batch).where(F.col("time").isNotNull())
-        cols = ["symbol", "time", "open", "high", "low", "close", "volume", "request_id", "requested_at"]
+        cols = ["symbol", "time", "open", "high", "low", "close", "volume", "request_id", "requested_at", "line"]
         rows = rows.withColumn("date", F.to_date("time"))
         touched = rows.select("symbol", "date").distinct()
         current = read_fetched(spark, out).join(touched, ["symbol", "date"], "left_semi").select(*cols)
         both = current.unionByName(rows.select(*cols))
-        win = F.max(F.struct("requested_at", "request_id", "open", "high", "low", "close", "volume")).alias("_w")
+        win = F.max(F.struct("requested_at", "request_id", -F.col("line"), "line", "open", "high", "low", "close", "volume")).alias("_w")
         merged = both.groupBy("symbol", "time").agg(win).select(
             "symbol", "time", *[F.col(f"_w.{c}").alias(c) for c in
-                                ["open", "high", "low", "close", "volume", "request_id", "requested_at"]]) \
+                                ["open", "high", "low", "close", "volume", "request_id", "requested_at", "line"]]) \
             .withColumn("date", F.to_date("time")).checkpoint()
         merged.repartitionByRange("symbol", "date", "time").sortWithinPartitions("symbol", "date", "time") \
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "date") \
@@ -106,8 +106,9 @@ def dump_split(spark: SparkSession, landing: str, out: str, trigger: dict | None
     header_path = sinks.dataset_path(out, "_header")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if sinks.exists(spark, header_path):
-            header = spark.read.schema(HEADER_SCHEMA).parquet(header_path).first()["header_line_no"]
+        stored = spark.read.schema(HEADER_SCHEMA).parquet(header_path).first() if sinks.exists(spark, header_path) else None
+        if stored:  # a stop may have left the folder empty
+            header = stored["header_line_no"]
         else:
             first = batch.select(F.min("line_no")).first()[0]
             if first is None:
