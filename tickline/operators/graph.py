@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.session import checkpoint_root
@@ -11,22 +11,26 @@ from tickline.session import checkpoint_root
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its connected group: (node, component).
 
-    Min-label propagation: each round, every node takes the least label among
-    itself and its neighbours, until no label changes.
-    Labels are checkpointed each round so the plan does not grow.
+    Star contraction: in turn, every node's greater and smaller neighbours are linked to
+    the least node it sees, until each group is a star around its least node. Long
+    chains shrink by a factor each round. Edges are checkpointed, so the plan does not grow.
     """
     checkpoint_root(nodes.sparkSession)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("component")).distinct().checkpoint()
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "component")
-        candidate = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
-        changed = candidate.join(labels.withColumnRenamed("component", "_old"), "node") \
-                           .where(F.col("component") < F.col("_old")).limit(1).count()
-        labels = candidate.checkpoint()
-        if changed == 0:
-            return labels
+    links = edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before = None
+    while before != (before := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()):
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        links = _to_least(both, F.col("dst") > F.col("src"))
+        links = _to_least(links, F.lit(True)).checkpoint()
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _to_least(links: DataFrame, moved: Column) -> DataFrame:
+    """Link each node, and those of its neighbours that are ``moved``, to the least of them all."""
+    least = links.groupBy("src").agg(F.min("dst").alias("least")).withColumn("least", F.least("src", "least"))
+    neighbours = links.where(moved).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return neighbours.unionByName(least.select("src", F.col("least").alias("dst"))).where(F.col("src") != F.col("dst")).distinct()
 
 
 def correlation_clusters(symbols: DataFrame, pairs: DataFrame, min_n: int = 30, min_correlation: float = 0.35) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.columns import bar_return, ticker_key
@@ -87,3 +87,18 @@ def serve_lookups(requests: DataFrame, manifest: DataFrame, summary: DataFrame)
         F.when(k, F.col("last_time")).alias("last_time"),
         F.when(k, F.col("last_close")).alias("last_close"),
         F.when(k, F.coalesce(F.col("returns_points"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("returns_points"))
+
+
+def suggest_tickers(requests: DataFrame, manifest: DataFrame, most: int = 5) -> DataFrame:
+    """(prefix, rank, symbol, requests): for each text typed so far, the most requested known tickers that start with it.
+
+    Every known ticker is listed under its own first letters and joined to the typed
+    texts; each task keeps only the best ``most`` of a text before they are moved.
+    """
+    typed = requests.select(ticker_key("text").alias("prefix")).where("prefix != ''").groupBy("prefix").agg(F.count(F.lit(1)).alias("requests"))
+    known = listed_files(manifest).where(F.col("file_name").endswith(".csv")).select(F.expr("left(file_name, char_length(file_name) - 4)").alias("symbol")).distinct()
+    asked = known.join(typed.withColumnRenamed("prefix", "symbol"), "symbol", "left").select("symbol", F.coalesce("requests", F.lit(0)).alias("requests"))
+    starts = F.transform(F.sequence(F.lit(1), F.char_length("symbol")), lambda n: F.col("symbol").substr(F.lit(1), n))
+    found = asked.where("symbol != ''").select(F.explode(starts).alias("prefix"), "symbol", "requests").join(typed.select("prefix"), "prefix")
+    rank = F.row_number().over(Window.partitionBy("prefix").orderBy(F.desc("requests"), "symbol"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= most).select("prefix", "rank", "symbol", "requests")

@@ -25,6 +25,7 @@ DUMP_SKIP = 500_000  # data lines the bulk-dump splitter drops before parsing
 HEAD_ROWS = 20  # rows shown of each series
 EXTREME_MOVES = 5
 STRONG_PAIR_MIN_N = 30
+STRONG_PAIR_CORRELATION = 0.35
 TOP_PAIRS = 20
 MAX_LAG_MINUTES = 5
 
@@ -357,6 +358,19 @@ def return_drawdowns(spark: SparkSession, root: str) -> DataFrame:
     return risk.daily_drawdowns(MarketData(spark, root).clean)
 
 
+def pair_spread_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """The spread of strongly correlated pairs at every shared time, against its trailing half hour."""
+    md = MarketData(spark, root)
+    pairs = correlation.correlation_matrix(md.aligned, ordered=False, tickers=md.ticker_count)
+    return risk.pair_spreads(md.aligned, pairs.where((F.col("n") >= STRONG_PAIR_MIN_N) & (F.col("correlation") >= STRONG_PAIR_CORRELATION)))
+
+
+def suggest_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """The five most requested known tickers for each text typed so far."""
+    md = MarketData(spark, root)
+    return lookup.suggest_tickers(md.lookup_requests, md.manifest)
+
+
 def correlation_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose correlation on the latest trading day departs from their correlation before it."""
     md = MarketData(spark, root)
