@@ -52,6 +52,14 @@ def test_a_notice_with_changed_words(spark):
     assert [r["labels"] for r in rows[:3]] == ["mit", "", "bsd"]
 
 
+def test_scattered_words_are_no_notice(spark):
+    """A made-up text that holds every word pair of a notice's start, in order but far apart; the same notice in place counts."""
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files".split()
+    scattered = " ".join(f"{a} {b} filler{i} more{i}" for i, (a, b) in enumerate(zip(notice, notice[1:])))
+    docs = spark.createDataFrame([(0, scattered), (1, scattered + " " + " ".join(notice)), (2, " ".join(notice))], "doc_id long, text string")
+    assert [r["labels"] for r in licenses.scan(docs).orderBy("doc_id").collect()] == ["", "mit", "mit"]
+
+
 def test_later_parts_of_a_notice_are_found_alone(spark):
     warranty = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
         THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS%s

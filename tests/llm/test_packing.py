@@ -36,7 +36,7 @@ def test_hilbert_index_visits_every_cell_in_unit_steps():
 def test_pieces_rebuild_the_landed_documents(spark):
     root, tokenizer = data_root("sf0.001"), Tokenizer.from_file(default_path())
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    pieces = packing.pack(docs, length=256, bucket_tokens=20_000).collect()  # small buckets, so that several are cut
+    pieces = packing.pack(docs, length=256).collect()
     check_sequences(pieces, 256)
     rebuilt = defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
@@ -48,12 +48,21 @@ def test_pieces_rebuild_the_landed_documents(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    pieces = packing.pack(docs, length=16, bucket_tokens=50).collect()
+    pieces = packing.pack(docs, length=16).collect()
     check_sequences(pieces, 16)
     assert sum(p["start"] == 0 for p in pieces) == docs.count()
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_neighbours_on_the_curve_share_sequences(spark):
+    """However many rows are alike, each range of the curve is worked on alone and the order is gapless."""
+    docs = spark.createDataFrame([(i, "copy of a text" if i % 3 else f"text number {i}") for i in range(3000)], "doc_id long, text string")
+    tokens = packing.write_table(packing.tokenize(docs), "tokens")
+    rows = sorted((r["first"], r["curve"], r["n_tokens"]) for r in packing.first_tokens(tokens).join(tokens, "row").collect())
+    assert [first for first, _, _ in rows] == [0, *np.cumsum([n for _, _, n in rows])[:-1]]
+    assert [curve for _, curve, _ in rows] == sorted(curve for _, curve, _ in rows)
+
+
 def test_documents_of_one_language_are_neighbours():
     english, german = np.arange(100, 200), np.arange(900, 1000)
     rng = np.random.default_rng(1)

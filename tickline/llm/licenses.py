@@ -82,9 +82,10 @@ def scan(docs: DataFrame) -> DataFrame:
     Every word pair of a text is joined to the templates' pairs. A pair at word i
     that is the template's pair j votes for the diagonal i - j, the place where
     the template would start. A phrase stands where all its pairs vote for one
-    diagonal. For a notice, diagonals up to ``SLACK`` apart are merged, which
-    bridges added or missing words, and the span counts if it holds at least
-    ``NOTICE_SHARE`` of the notice's pairs.
+    diagonal. For a notice, the diagonals of each band of ``SLACK`` are merged, which
+    bridges as many added or missing words, and the span counts if it holds at least
+    ``NOTICE_SHARE`` of the notice's pairs. Its words then stand in place: the same words
+    scattered over a text lie in no one band.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word
     (their least and greatest start), base_labels, labels (with the notices') and
@@ -101,11 +102,10 @@ def scan(docs: DataFrame) -> DataFrame:
     diagonals = hits.groupBy(*text, *template, (F.col("i") - F.col("at")).alias("start")) \
                     .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at"))).alias("found"))
 
-    order = Window.partitionBy("row", "template").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start").over(order) > SLACK)
-    spans = diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")) \
-                     .withColumn("span", F.sum("new").over(order)) \
-                     .groupBy(*text, *template, "span").agg(F.min("start").cast("bigint").alias("start"), F.bit_or("found").alias("found"))
+    # A notice's words stand in place if their diagonals lie within one band; what votes elsewhere doesn't count.
+    band = Window.partitionBy("row", "template").orderBy("start").rangeBetween(0, SLACK)
+    spans = diagonals.withColumn("found", F.when(F.col("exact"), F.col("found")).otherwise(F.bit_or("found").over(band))) \
+                     .withColumn("start", F.col("start").cast("bigint"))
     share = F.bit_count("found") / F.col("pairs")
     good = spans.withColumn("share", F.when(share >= F.when(F.col("exact"), 1.0).otherwise(NOTICE_SHARE), share))
     exact = F.col("exact") & F.col("share").isNotNull()

@@ -6,15 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickline.llm.storage import read_table, write_table
 from tickline.llm.vocabulary import SPLIT_PATTERN, load_vocabulary
 from tickline.session import ship_package
 
-DIMS, BITS, TIE_BITS = 4, 8, 20  # curve position: 4 x 8 bits, then 20 bits that spread equal documents; exact in a double
+DIMS, BITS = 4, 8  # a place on the curve takes 4 x 8 bits
 FEATURES = 1024
 
 
@@ -63,7 +63,7 @@ def curve_positions(documents: list[np.ndarray]) -> np.ndarray:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0, batch: int = 256) -> DataFrame:
-    """(doc_id, curve, n_tokens, ids): ids of each text plus the closing id, with its place along the curve.
+    """(row, doc_id, curve, n_tokens, ids): ids of each text plus the closing id, with its place along the curve.
 
     Ids are kept as 2-byte integers where the vocabulary allows.
     """
@@ -81,69 +81,67 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0
                 part = b.slice(k, batch)
                 ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id).astype(width)
                        for t in part.column(1).to_pylist()]
-                curve = (curve_positions(ids) << TIE_BITS) | np.asarray(part.column(2))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(curve), pa.array([len(i) for i in ids], pa.int64()),
-                     pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "curve", "n_tokens", "ids"])
+                    [part.column(2), part.column(0), pa.array(curve_positions(ids)), pa.array([len(i) for i in ids], pa.int64()),
+                     pa.array([i.tobytes() for i in ids], pa.binary())], ["row", "doc_id", "curve", "n_tokens", "ids"])
 
-    tie = F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), tie.alias("tie"))
-    return texts.mapInArrow(run, "doc_id bigint, curve bigint, n_tokens bigint, ids binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    return texts.mapInArrow(run, "row bigint, doc_id bigint, curve bigint, n_tokens bigint, ids binary")
 
 
 def id_type(largest: int) -> str:
     return "<u2" if largest < 1 << 16 else "<u4"
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, length: int = 1024, end_id: int = 0,
-         bucket_tokens: int = 8_000_000) -> DataFrame:
+def first_tokens(tokens: DataFrame) -> DataFrame:
+    """(row, first): how many tokens come before each row in curve order.
+
+    Places along the curve are laid out in ranges once. A stored range bounds what a task sorts, and
+    the ranges' totals, one row a shuffle partition, say how many tokens come before it.
+    """
+    ranges = tokens.select("row", "curve", "n_tokens").repartitionByRange("curve", "row").withColumn("part", F.spark_partition_id())
+    ranges = write_table(ranges, "curve-order")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("curve", "row").rowsBetween(Window.unboundedPreceding, -1))
+    return ranges.withColumn("within", F.coalesce(within, F.lit(0))).join(F.broadcast(totals), "part") \
+                 .select("row", (F.col("earlier") + F.col("within")).alias("first"))
+
+
+def pack(docs: DataFrame, tokenizer_path: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut all documents, in curve order, into sequences of ``length`` tokens; one row per piece.
 
     Returns doc_id, start (the document's tokens before the piece), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset (the
-    piece's place in its sequence). Every sequence is full but the last.
+    piece's place in its sequence). Every sequence is full but the last. The pieces of a sequence
+    may lie in several partitions; sort by sequence_id and offset to read them in order.
 
-    The curve is cut into buckets of about ``bucket_tokens`` at quantiles of the
-    position; equal documents differ in the position's last bits, so a large
-    group of copies spreads over buckets. Each bucket's first token number comes
-    from the bucket totals, so buckets are cut independently.
+    A document's place in the order says where its pieces go, so documents are cut
+    independently of each other, however many are alike.
 
     A null or empty text is a document of the closing id alone. Repeated rows
     are each packed. An empty table gives no pieces; other columns are left out.
     """
     tokens = write_table(tokenize(docs, tokenizer_path, end_id), "packing-tokens")
-    rows, total = tokens.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    n = max(1, min(rows, -(-total // bucket_tokens)))
-    cuts = sorted(set(tokens.approxQuantile("curve", [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
-    buckets = Bucketizer(splits=[float("-inf"), -1.0, *cuts, float("inf")], inputCol="at", outputCol="bucket")
-    placed = buckets.transform(tokens.withColumn("at", F.col("curve").cast("double"))).drop("at")
-    totals = placed.groupBy("bucket").agg(F.sum("n_tokens").alias("n")).orderBy("bucket").collect()  # one row a bucket
-    first, at = {}, 0
-    for b in totals:
-        first[b["bucket"]], at = at, at + b["n"]
     stored = id_type(max(load_vocabulary(tokenizer_path).tokens))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, position = None, 0
         for b in batches:
             out: list[tuple] = []
-            for doc_id, own, ids in zip(*(b.column(c).to_pylist() for c in ("doc_id", "bucket", "ids"))):
-                if own != bucket:
-                    bucket, position = own, first[own]
+            for doc_id, first, ids in zip(*(c.to_pylist() for c in b.columns)):
                 ids = np.frombuffer(ids, dtype=stored).astype("<u4")
                 start = 0
                 while start < len(ids):
-                    sequence, offset = divmod(position, length)
+                    sequence, offset = divmod(first + start, length)
                     size = min(length - offset, len(ids) - start)
                     out.append((doc_id, start, size, ids[start:start + size].tobytes(), len(ids), sequence, offset))
-                    start, position = start + size, position + size
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+                    start += size
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types], names)
 
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join(f"{c} {'binary' if c == 'ids' else 'bigint'}" for c in names)
-    return placed.select("doc_id", "bucket", "curve", "ids").repartition(max(1, len(totals)), "bucket") \
-                 .sortWithinPartitions("bucket", "curve", "doc_id").mapInArrow(cut, schema)
+    return tokens.join(first_tokens(tokens), "row").select("doc_id", "first", "ids").mapInArrow(cut, schema)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
