@@ -21,12 +21,16 @@ LONGEST_GRAM = 5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Rows of log-frequencies per language, and the row of each known word and character n-gram."""
+    """Rows of log-frequencies per language, and the row of each known word and character n-gram.
+
+    coverage is the share of the training texts' words that the model knows as words.
+    """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     log_frequencies: np.ndarray
+    coverage: float = 0.0
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -71,8 +75,10 @@ def fit(labelled: DataFrame, docs_per_language: int = 1000, min_count: int = 2)
     tables += [frequencies(parts.where(F.char_length("gram") == n), "gram", languages, min_count) for n in range(1, LONGEST_GRAM + 1)]
     rows = pd.concat(tables)
     known_words = len(tables[0])
+    times = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    coverage = times.agg(F.sum(F.when(F.col("n") >= min_count, F.col("n"))) / F.sum("n")).first()[0] or 0.0
     return LanguageModel(languages, dict(zip(rows.index[:known_words], range(known_words))),
-                         dict(zip(rows.index[known_words:], range(known_words, len(rows)))), rows.to_numpy(np.float32))
+                         dict(zip(rows.index[known_words:], range(known_words, len(rows)))), rows.to_numpy(np.float32), coverage)
 
 
 class Scorer(dict):
@@ -81,7 +87,7 @@ class Scorer(dict):
     def __init__(self, model: LanguageModel, capacity: int = 300_000):
         super().__init__()
         self.model, self.capacity = model, capacity
-        self.scores = np.zeros((capacity, len(model.languages)))
+        self.scores = np.zeros((capacity, len(model.languages) + 1))  # the last column: how familiar the word is
 
     def __missing__(self, word: str) -> int:
         self[word] = at = len(self)
@@ -89,26 +95,28 @@ class Scorer(dict):
         return at
 
     def score(self, word: str) -> np.ndarray:
+        """Log-frequency per language, and the part of the word that was known: 1 for a known word, else by its longest known n-grams."""
         if (known := self.model.words.get(word)) is not None:
-            return self.model.log_frequencies[known]
+            return np.append(self.model.log_frequencies[known], 1.0)
         for n in range(LONGEST_GRAM, 0, -1):
             found = [s for g in grams(word, n) if (s := self.model.grams.get(g)) is not None]
             if found:
-                return self.model.log_frequencies[found].mean(0)
-        return np.zeros(len(self.model.languages))
+                return np.append(self.model.log_frequencies[found].mean(0), n / LONGEST_GRAM * len(found) / len(grams(word, n)))
+        return np.zeros(len(self.model.languages) + 1)
 
-    def predict(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float, float]:
+        """The likeliest language, its share of the odds, and how familiar the text's words are on average."""
         words = WORDS.findall(text.lower())
         if not words or not self.model.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.model.languages))
+            return UNKNOWN, 0.0, 0.0
+        total = np.zeros(len(self.model.languages) + 1)
         for k in range(0, len(words), 50_000):
             if len(self) + 50_000 > self.capacity:
                 self.clear()
             part = words[k:k + 50_000]
             total += self.scores[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(0)
-        odds = np.exp(total - total.max())
-        return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+        odds = np.exp(total[:-1] - total[:-1].max())
+        return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum()), float(total[-1] / len(words))
 
 
 def has_letter(text: Column) -> Column:
@@ -116,7 +124,8 @@ def has_letter(text: Column) -> Column:
 
 
 def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` as a column ``doc`` of whole rows, with lang_pred and score (the best language's share of the odds).
+    """``docs`` as a column ``doc`` of whole rows, with lang_pred, score (the best language's share of the odds)
+    and familiar (how well the model knows the text's words, from 0 to 1).
 
     Each known word adds its log-frequency per language; an unseen word adds the
     mean of its longest n-grams that the model knows. ``und`` with score 0 is
@@ -125,14 +134,14 @@ def detect(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang_pred", "score", "familiar"])
 
     rows = docs.select(F.struct("*").alias("doc"), F.when(has_letter(F.col("text")), F.col("text")).otherwise("").alias("text"))
-    return rows.select("doc", predicted("text").alias("found")).select("doc", "found.lang_pred", "found.score")
+    return rows.select("doc", predicted("text").alias("found")).select("doc", "found.lang_pred", "found.score", "found.familiar")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -148,12 +157,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         .select("doc.doc_id", held_out(F.col("doc.doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, unchanged, whose language can be told; those without a letter go.
+def keep_identified(docs: DataFrame, least_familiar: float = 0.3) -> DataFrame:
+    """The documents, unchanged, whose language can be told.
 
-    If no document has a language to learn from, every document with a letter stays.
+    Those without a letter go, and so do those whose words are strange to the model: noise, and text
+    in a script it never learned. That is when a text is less than ``least_familiar`` times as familiar as the
+    training texts. If no document has a language to learn from, every document with a letter stays.
     """
     model = fit(docs)
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    return detect(docs, model).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    told = (F.col("lang_pred") != UNKNOWN) & (F.col("familiar") >= least_familiar * model.coverage)
+    return detect(docs, model).where(told).select("doc.*")
