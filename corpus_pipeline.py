@@ -7,6 +7,7 @@ the columns of ``docs``. Stages are written and read back one by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.llm import language, lines, near_documents, packing, toxicity
 from tickline.llm.storage import read_table, write_table
@@ -21,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return lines.drop_repeated_lines(docs)
+    """Documents that have no line of their own left, as copies, go."""
+    return lines.drop_repeated_lines(docs).where(F.coalesce(F.col("text") != "", F.lit(True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
