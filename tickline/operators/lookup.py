@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import bar_return, ticker_key
+from tickline.functions.columns import bar_return, ticker_key, trim_space
 from tickline.sources.manifest import listed_files
 
 
@@ -102,3 +102,23 @@ def suggest_tickers(requests: DataFrame, manifest: DataFrame, most: int = 5) ->
     found = asked.where("symbol != ''").select(F.explode(starts).alias("prefix"), "symbol", "requests").join(typed.select("prefix"), "prefix")
     rank = F.row_number().over(Window.partitionBy("prefix").orderBy(F.desc("requests"), "symbol"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select("prefix", "rank", "symbol", "requests")
+
+
+def unmet_lookups(requests: DataFrame, manifest: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Tickers that sessions ended on in vain, and which sources have them: (symbol, sessions, last_typed, one flag per source).
+
+    ``sources`` holds a table of symbols under the name of each flag. Share classes may be written
+    with a dot or an underscore. A session's last text is found by an aggregate, so many requests of one
+    session are combined where they are read.
+    """
+    def plain(symbol):
+        return F.replace(symbol, F.lit("."), F.lit("_"))
+
+    last = requests.groupBy("session_id").agg(F.max(F.struct("typed_at", "request_id", "text")).alias("last")) \
+                   .select(ticker_key("last.text").alias("symbol"), "last.typed_at")
+    unmet = known_flag(last, manifest).where(~F.col("known")).select(plain(trim_space("symbol")).alias("symbol"), "typed_at").where("symbol != ''")
+    found = unmet.groupBy("symbol").agg(F.count(F.lit(1)).alias("sessions"), F.max("typed_at").alias("last_typed"))
+    for name, symbols in sources.items():
+        has = symbols.select(plain(F.col("symbol")).alias("symbol")).distinct().withColumn(name, F.lit(True))
+        found = found.join(has, "symbol", "left").withColumn(name, F.coalesce(name, F.lit(False)))
+    return found

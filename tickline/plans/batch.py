@@ -371,6 +371,14 @@ def suggest_tickers(spark: SparkSession, root: str) -> DataFrame:
     return lookup.suggest_tickers(md.lookup_requests, md.manifest)
 
 
+def unmet_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers looked up in vain, with where their data could come from."""
+    md = MarketData(spark, root)
+    return lookup.unmet_lookups(md.lookup_requests, md.manifest, {
+        "in_manifest": manifest_src.manifest_entries(md.manifest), "listed": md.listings,
+        "in_dump": dump.parse_dump(md.dump_lines), "quoted": fetch.response_bars(md.fetch_responses).where(F.col("time").isNotNull())})
+
+
 def correlation_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose correlation on the latest trading day departs from their correlation before it."""
     md = MarketData(spark, root)
