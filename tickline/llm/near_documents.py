@@ -153,6 +153,28 @@ def shingled(texts: DataFrame) -> DataFrame:
     return texts.select("doc", "text").mapInArrow(run, "doc bigint, grams binary")
 
 
+def rare_keys(grams: DataFrame) -> DataFrame:
+    """(doc, key): shingles of which any two similar texts of ``grams`` share one.
+
+    Similar texts share at least 4 of 5 shingles of either, so with all shingles
+    ordered from the rarest, the first fifth of each text and one more have one in common.
+    A varied copy of a common text has its own wording there, which leads to no other copy.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [np.frombuffer(x.as_buffer(), np.int64) for x in b.column(1)]
+            sizes = np.array([len(x) for x in found], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(b.column(0).to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                                              pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], ["doc", "size", "key"])
+
+    cells = grams.select("doc", "grams").mapInArrow(run, "doc bigint, size bigint, key bigint")
+    held = cells.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    common = cells.join(held, "key").groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    own = F.col("size") - F.size("common")  # shingles that no other text has come first, and lead nowhere
+    first = F.greatest(F.floor(F.col("size") * (OF - SHARED) / OF) + 1 - own, F.lit(0)).cast("int")
+    return common.select("doc", F.explode(F.slice("common", F.lit(1), first)).alias("c")).select("doc", "c.key")
+
+
 def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     """The pairs (src, dst) whose texts are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +196,9 @@ def groups(docs: DataFrame) -> DataFrame:
     Documents with one text are in one group. Of different texts, those that share
     a sketch key are candidates. First all texts under a key are aligned with a few
     leaders chosen by hash, which settles most groups in one step however large they are;
-    then, under keys whose texts still fall into several groups, texts of the
-    smaller groups are aligned with all texts of other groups. A group is closed
-    under similarity: members may be linked through others.
+    then texts under keys that still hold several groups are aligned with those of other
+    groups that share one of their rarest shingles. A group is closed under
+    similarity: members may be linked through others.
 
     Null counts as an empty text, and texts without words are only grouped if they
     are equal. Rows with a null doc_id are left out; a repeated doc_id counts once,
@@ -190,7 +212,7 @@ def groups(docs: DataFrame) -> DataFrame:
     members = copies.select(F.col("first").alias("doc"), F.explode(F.array_distinct("keys")).alias("key"))
     chosen = [F.min_by("doc", F.xxhash64("doc", F.lit(i))) for i in range(LEADERS)]
     leaders = members.groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("leaders"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = write_table(members.join(leaders, "key").select("key", "doc", "leaders"), "shared-keys")
+    shared = write_table(members.join(leaders, "key").select("key", "doc", "leaders", "n"), "shared-keys")
     wanted = copies.select(F.col("first").alias("doc"), "text_hash").join(shared.select("doc").distinct(), "doc")
     grams = write_table(shingled(named.join(wanted, ["doc", "text_hash"])).dropDuplicates(["doc"]), "candidate-shingles")
 
@@ -198,7 +220,12 @@ def groups(docs: DataFrame) -> DataFrame:
     links = write_table(verified(star, grams), "links")
     labels = components(shared, links)
 
-    placed = shared.join(labels, "doc").select("key", "doc", "component")
+    placed = shared.join(labels, "doc")
+    # Under a key with at most one text besides its leaders, every pair has been compared.
+    unsettled = placed.where(F.col("n") > F.size("leaders") + 1).groupBy("key") \
+                      .agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    texts = write_table(placed.join(unsettled, "key", "left_semi").select("doc", "component").distinct(), "unsettled-texts")
+    placed = write_table(rare_keys(grams.join(texts, "doc", "left_semi")).join(texts, "doc"), "rare-keys")
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), "component"))
     split = sizes.withColumn("rank", rank).where("rank > 1").select("key", "component")
