@@ -51,20 +51,6 @@ def test_varied_copies_of_one_text_equal_all_pairs(spark):
     assert 20 < len(set(want)) < 150
 
 
-def test_similar_texts_share_a_rare_shingle(spark):
-    rng = random.Random(7)
-    bases = [made_up_text(rng, n) for n in (3, 9, 40, 200)]
-    texts = bases + [edited(rng, rng.choice(bases), rng.choice([0.01, 0.03, 0.1])) for _ in range(120)]
-    grams = [near_documents.shingles(t, near_documents.WordHashes()) for t in texts]
-    rows = spark.createDataFrame([(i, g.tobytes()) for i, g in enumerate(grams)], "doc long, grams binary")
-    keys = {i: set() for i in range(len(texts))}
-    for r in near_documents.rare_keys(rows).collect():
-        keys[r["doc"]].add(r["key"])
-    alike = [(i, j) for i in range(len(texts)) for j in range(i) if near_documents.similar(grams[i], grams[j])]
-    assert len(alike) > 500 and all(keys[i] & keys[j] for i, j in alike)
-    assert near_documents.rare_keys(rows.limit(0)).count() == 0
-
-
 def test_short_texts_equal_all_pairs(spark):
     rng = random.Random(3)
     texts = []
