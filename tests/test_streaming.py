@@ -60,6 +60,25 @@ def test_ingest_upserts_survive_restart(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "rejected_rows")).count() == 1
 
 
+def test_a_limit_of_files_splits_a_backlog(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, BATCHES)
+
+    def batches(name, job, **options):
+        out = str(tmp_path / f"{name}-{options.get('files_per_trigger')}")
+        started = job(spark, landing, out, **options)
+        for q in started if isinstance(started, list) else [started]:
+            run_to_end(q)
+        return out, len([f for f in os.listdir(os.path.join(out, "_checkpoints", name, "commits")) if f.isdigit()])
+
+    reads = {"bars": (bars.ingest_upserts, bars.read_upserted_bars), "latest_bars": (bars.latest_bar, bars.read_latest_bars),
+             "window_volume": (bars.window_volume, bars.read_window_volume)}
+    for name, (job, read) in reads.items():
+        (whole, one), (split, several) = batches(name, job), batches(name, job, files_per_trigger=1)
+        assert several == len(BATCHES) > one, name
+        assert sorted(map(str, read(spark, whole).collect())) == sorted(map(str, read(spark, split).collect())), name
+
+
 def test_returns_log_and_dedupe_exactly_once(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(spark, landing, BATCHES[:2])

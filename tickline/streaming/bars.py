@@ -31,9 +31,10 @@ UPSERT_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "i
 PARTITIONS = ("symbol", "date")
 
 
-def returns_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def returns_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+                files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the open-to-close return of every landed row with a time to dataset ``returns_log``."""
-    rows = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
+    rows = landing_stream(spark, landing, "minute_bars", files_per_trigger).where(F.col("time").isNotNull())
     result = rows.select(strip_csv("file_name").alias("symbol"), "time", "ingested_at", bar_return().alias("returns"))
     writer = result.writeStream.format("parquet").outputMode("append") \
                    .option("checkpointLocation", checkpoint_path(out, "returns_log")) \
@@ -41,14 +42,15 @@ def returns_log(spark: SparkSession, landing: str, out: str, trigger: dict | Non
     return start(writer, trigger)
 
 
-def dedupe_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def dedupe_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+               files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each landed row the first time it is seen, to dataset ``bars_dedup``.
 
     Exact repeats (every column equal, NULL equal to NULL) are dropped at any
     distance; revisions differ in some column and pass. The seen rows live in
     the checkpointed state store, so a restart does not let one through again.
     """
-    raw = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
+    raw = landing_stream(spark, landing, "minute_bars", files_per_trigger).where(F.col("time").isNotNull())
     # Rows are compared as they landed, before any column is derived from them.
     result = clean.standard_bars(raw.dropDuplicates(schema.MINUTE_BARS.fieldNames()))
     writer = result.writeStream.format("parquet").outputMode("append") \
@@ -94,14 +96,15 @@ def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str =
     sinks.replace_partitions(merged.select(UPSERT_BARS_SCHEMA.fieldNames()), out, name, PARTITIONS, ("time",))
 
 
-def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+                   files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep dataset ``bars`` current: upsert every landed row by (symbol, time).
 
     The later-landed row wins (then the greater close, then volume), so the
     dataset always equals the clean bars of everything landed so far. Rows
     without a time are written per micro-batch to ``rejected_rows``.
     """
-    raw = landing_stream(spark, landing, "minute_bars")
+    raw = landing_stream(spark, landing, "minute_bars", files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = clean.standard_bars(batch)
@@ -118,14 +121,15 @@ def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict |
 LATEST_FIELDS = ["time", "ingested_at", "close", "volume", "open", "high", "low"]
 
 
-def latest_bar(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def latest_bar(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+               files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain each ticker's latest bar by bar time in dataset ``latest_bars``.
 
     A streaming aggregate keeps, per ticker, the greatest (time, ingested_at,
     close, volume) seen; its state is checkpointed. Each micro-batch's updated
     tickers replace their partitions.
     """
-    rows = clean.standard_bars(landing_stream(spark, landing, "minute_bars")).where(F.col("time").isNotNull())
+    rows = clean.standard_bars(landing_stream(spark, landing, "minute_bars", files_per_trigger)).where(F.col("time").isNotNull())
     latest = rows.groupBy("symbol").agg(F.max(F.struct(*LATEST_FIELDS)).alias("_w"))
     result = latest.select("symbol", *[F.col(f"_w.{c}").alias(c) for c in
                                        ["time", "open", "high", "low", "close", "volume", "ingested_at"]])
@@ -164,7 +168,8 @@ def _counted(rows: DataFrame):
     return F.col("ingested_at") <= F.col("window_end") + F.expr(f"INTERVAL {ALLOWANCE_MINUTES} MINUTES")
 
 
-def window_volume(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def window_volume(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+                  files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Five-minute bars and volume per ticker, leaving out rows that land too late.
 
     A row counts in its window only if it landed at most ten minutes after
@@ -174,7 +179,7 @@ def window_volume(spark: SparkSession, landing: str, out: str, trigger: dict | N
     with ``read_window_volume``. Late rows are logged by a second query to
     ``late_rows``.
     """
-    rows = landing_stream(spark, landing, "minute_bars").where(F.col("time").isNotNull())
+    rows = landing_stream(spark, landing, "minute_bars", files_per_trigger).where(F.col("time").isNotNull())
     rows = _windowed(clean.standard_bars(rows))
     path = sinks.dataset_path(out, "window_volume")
 
@@ -216,7 +221,8 @@ ALIGNED_SCHEMA = T.StructType([T.StructField("time", T.TimestampNTZType()), T.St
 
 
 def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str,
-              tolerance_seconds: int = 120, trigger: dict | None = None) -> StreamingQuery:
+              tolerance_seconds: int = 120, trigger: dict | None = None,
+              files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep dataset ``aligned`` equal to the alignment of all bars landed so far.
 
     Each micro-batch upserts its rows into ``bars`` (partitioned by symbol and
@@ -225,7 +231,7 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
     [b - tolerance, b]), and replaces those date partitions. A batch that stopped
     between the two writes is completed when it is replayed.
     """
-    raw = landing_stream(spark, landing, "minute_bars")
+    raw = landing_stream(spark, landing, "minute_bars", files_per_trigger)
     lag = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

@@ -15,13 +15,14 @@ from tickline.streaming.common import checkpoint_path, landing_stream, start
 
 
 def lookup_answers(spark: SparkSession, landing: str, manifest: DataFrame, out: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None,
+                   files_per_trigger: int | None = None) -> StreamingQuery:
     """Answer every landed keystroke request: upper-cased symbol and whether it is a known ticker.
 
     A stream-static join against the manifest; the file sink with its
     checkpoint writes each request exactly once across restarts.
     """
-    requests = landing_stream(spark, landing, "lookup_requests")
+    requests = landing_stream(spark, landing, "lookup_requests", files_per_trigger)
     typed = requests.select("request_id", "session_id", ticker_key("text").alias("symbol"))
     answers = known_flag(typed, manifest).select("request_id", "session_id", "symbol", "known")
     writer = answers.writeStream.format("parquet").outputMode("append") \
@@ -51,7 +52,8 @@ def fetched_bars(spark: SparkSession, out: str) -> DataFrame:
                      (F.col("requested_at") >= F.col("time") + F.expr("INTERVAL 1 MINUTE")).alias("final"))
 
 
-def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+                  files_per_trigger: int | None = None) -> StreamingQuery:
     """Turn landed responses into bars, upserting so the newest response per (symbol, time) wins.
 
     The dataset is partitioned by (symbol, date), so a micro-batch rewrites
@@ -60,7 +62,7 @@ def fetch_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | N
     Failed responses are written per micro-batch to ``fetch_failures``; a
     replayed micro-batch rewrites the same partitions with the same rows.
     """
-    responses = landing_stream(spark, landing, "fetch_responses")
+    responses = landing_stream(spark, landing, "fetch_responses", files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fetch.failures(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
@@ -94,7 +96,8 @@ SPLIT_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructFie
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def dump_split(spark: SparkSession, landing: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+def dump_split(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
+               files_per_trigger: int | None = None) -> StreamingQuery:
     """Split the landed dump into per-ticker CSV folders as its lines arrive in order.
 
     Lines arrive in line order, so the header is the least line of the first
@@ -102,7 +105,7 @@ def dump_split(spark: SparkSession, landing: str, out: str, trigger: dict | None
     micro-batch writes its rows under ``series/symbol=<T>/batch_id=<n>``,
     replacing only its own folders, so a replay never writes a line twice.
     """
-    lines = landing_stream(spark, landing, "dump_lines")
+    lines = landing_stream(spark, landing, "dump_lines", files_per_trigger)
     header_path = sinks.dataset_path(out, "_header")
 
     def write(batch: DataFrame, batch_id: int) -> None:
