@@ -78,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) ->
     judged = lines.groupBy("id").agg(F.min("place").alias("first_place")).join(near, "id", "left")
     gone = lines.select("id", "place").join(judged, "id").where(F.col("near") | (F.col("place") != F.col("first_place"))) \
                 .select("place.*").groupBy(*DOCUMENT).agg(F.collect_set("at").alias("gone"))  # at most the lines of one document
-    gone = broadcast_if_small(write_table(gone, "repeated-lines"))
+    gone = broadcast_if_small(write_table(gone, "repeated-lines"), weight=F.size("gone"))
     kept = F.filter(F.split("own_text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.array_join(kept, "\n"))
     new = {"text": F.col("new_text")} | ({"n_chars": F.char_length("new_text").cast("bigint")} if "n_chars" in docs.columns else {})

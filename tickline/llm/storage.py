@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.session import checkpoint_root
@@ -25,6 +25,10 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 400_000) -> DataFrame:
-    """A stored table of short rows, marked for a broadcast join if it has at most ``max_rows``; else it is joined by shuffle."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame, max_rows: int = 400_000, weight: Column | None = None) -> DataFrame:
+    """A stored table of short rows, marked for a broadcast join if it has at most ``max_rows``; else it is joined by shuffle.
+
+    Rows that hold arrays count as often as ``weight`` says.
+    """
+    rows = table.count() if weight is None else table.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    return F.broadcast(table) if rows <= max_rows else table
