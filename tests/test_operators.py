@@ -175,7 +175,7 @@ def test_asof_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("tickers", [1, 2000])
+@pytest.mark.parametrize("tickers", [1, 2000, 9000])
 def test_pair_statistics_equal_pairwise_computation(spark, tickers):
     """One block of tickers or several; constant, sparse and missing series; dates without shared times."""
     rng = np.random.default_rng(3)
@@ -197,6 +197,15 @@ def test_pair_statistics_equal_pairwise_computation(spark, tickers):
         assert got[pair][0] == n and (got[pair][1] is None if r is None else math.isclose(got[pair][1], r, abs_tol=1e-9)), pair
 
 
+@pytest.mark.parametrize("statistic", [correlation.correlation_matrix])
+def test_sums_of_a_pair_do_not_grow_with_its_dates(spark, monkeypatch, statistic):
+    seen, add_up = [], correlation.pair_statistics
+    monkeypatch.setattr(correlation, "pair_statistics", lambda sums, *by: seen.append(sums) or add_up(sums, *by))
+    rows = [(s, at(86400 * d + 60 * m), float(hash((d, m, s == "A")) % 7)) for s in "AB" for d in range(60) for m in range(2)]
+    statistic(spark.createDataFrame(rows, "symbol string, time timestamp_ntz, returns double"), tickers=2)
+    assert seen[0].count() <= correlation.TASKS + 1
+
+
 def test_numbering_is_stable_after_a_shuffle(spark):
     # Positions must stay consistent when Spark evaluates the plan more than once after a shuffle.
     pdf = pd.DataFrame({"g": ["HOT"] * 20000 + ["cold"] * 50, "t": list(range(20000)) + list(range(50))})
