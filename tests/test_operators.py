@@ -197,7 +197,7 @@ def test_pair_statistics_equal_pairwise_computation(spark, tickers):
         assert got[pair][0] == n and (got[pair][1] is None if r is None else math.isclose(got[pair][1], r, abs_tol=1e-9)), pair
 
 
-@pytest.mark.parametrize("statistic", [correlation.correlation_matrix])
+@pytest.mark.parametrize("statistic", [correlation.correlation_matrix, correlation.correlation_changes])
 def test_sums_of_a_pair_do_not_grow_with_its_dates(spark, monkeypatch, statistic):
     seen, add_up = [], correlation.pair_statistics
     monkeypatch.setattr(correlation, "pair_statistics", lambda sums, *by: seen.append(sums) or add_up(sums, *by))
