@@ -206,6 +206,16 @@ def test_sums_of_a_pair_do_not_grow_with_its_dates(spark, monkeypatch, statistic
     assert seen[0].count() <= correlation.TASKS + 1
 
 
+@pytest.mark.parametrize("form", ["returns"])
+def test_rows_filled_in_are_not_shuffled(spark, form):
+    bars = spark.createDataFrame([("A", at(0), 1.0, 1.0, 1.0, 1.0, 1)], "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long")
+    timeline = bars.select("time").distinct()
+    filled = align.fill_bars(timeline, bars) if form == "bars" else \
+        align.align_filled(timeline, align.align_returns(timeline, series.bar_returns(bars)), ["A", "B"])
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_numbering_is_stable_after_a_shuffle(spark):
     # Positions must stay consistent when Spark evaluates the plan more than once after a shuffle.
     pdf = pd.DataFrame({"g": ["HOT"] * 20000 + ["cold"] * 50, "t": list(range(20000)) + list(range(50))})
