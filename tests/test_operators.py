@@ -206,7 +206,7 @@ def test_sums_of_a_pair_do_not_grow_with_its_dates(spark, monkeypatch, statistic
     assert seen[0].count() <= correlation.TASKS + 1
 
 
-@pytest.mark.parametrize("form", ["returns"])
+@pytest.mark.parametrize("form", ["returns", "bars"])
 def test_rows_filled_in_are_not_shuffled(spark, form):
     bars = spark.createDataFrame([("A", at(0), 1.0, 1.0, 1.0, 1.0, 1)], "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long")
     timeline = bars.select("time").distinct()
