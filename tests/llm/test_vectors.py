@@ -60,3 +60,12 @@ def test_far_nodes_are_pruned():
 
 def close(pairs):
     return {(int(a), int(b)) for a, b in pairs}
+
+
+def test_a_block_is_sent_once_to_each_group(table, monkeypatch):
+    df, sent = table[0], []
+    deal = type(df).repartitionById
+    monkeypatch.setattr(type(df), "repartitionById", lambda rows, *by: sent.append(rows) or deal(rows, *by))
+    near_vectors.linked_groups(df, 0.9, leaf_rows=5)
+    blocks = sent[0].select("block").distinct().count()
+    assert blocks > 40 and sent[0].count() <= near_vectors.GROUPS * blocks

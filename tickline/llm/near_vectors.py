@@ -7,13 +7,18 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.llm.storage import read_table, write_table
-from tickline.llm.vectors import blocks, compare, longest, sample, usable
+from tickline.llm.vectors import blocks, compare_groups, longest, sample, usable
 from tickline.operators.graph import connected_components
 from tickline.session import ship_package
 
 
+GROUPS = 6  # of blocks: each two are compared in one task
+GROUP_BYTES = 1 << 27  # most that a task holds of one group, as doubles
+
+
 @dataclass
 class Node:
     """A ball around a centre; children lie within the parent's radius and have half of it."""
@@ -102,7 +107,9 @@ def linked_groups(embeddings: DataFrame, cosine: float = 0.9, leaf_rows: int = 2
         d = np.sqrt(np.maximum(2 - 2 * unit(x) @ points[ends].T, 0))
         return ends[d.argmin(1)], d.min(1)
 
-    stored = write_table(blocks(vectors, dims, lambda x: x, place, leaf_rows, max(1, n // (4 * leaf_rows))), "vector-blocks")
+    single = isinstance(embeddings.schema["embedding"].dataType.elementType, T.FloatType)
+    number = "float32" if single else "float64"  # as precise as the input
+    stored = write_table(blocks(vectors, dims, lambda x: x, place, leaf_rows, max(GROUPS, n // (4 * leaf_rows)), number), "vector-blocks")
     reach = {r["node"]: r["high"] for r in stored.groupBy("node").agg(F.max("high").alias("high")).collect()}  # one row a leaf
     set_cover(tree, points, reach)
     close = close_leaves(tree, tree, points, float(np.sqrt(2 - 2 * cosine)))
@@ -110,15 +117,12 @@ def linked_groups(embeddings: DataFrame, cosine: float = 0.9, leaf_rows: int = 2
     outline = stored.select("node", "block")
     pairs = near.join(outline.select(F.col("node").alias("node_a"), F.col("block").alias("x")), "node_a") \
                 .join(outline.select(F.col("node").alias("node_b"), F.col("block").alias("y")), "node_b") \
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0.0).alias("bound")).distinct()
-
-    def begin(a: int, ids: np.ndarray, x: np.ndarray) -> tuple:
-        return a, ids, x, np.linalg.norm(x, axis=1)
+                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
-    def step(left: tuple, b: int, bound: float, ids: np.ndarray, x: np.ndarray) -> tuple | None:
-        a, own, y, norms = left
-        hits = (y @ x.T) / (norms[:, None] * np.linalg.norm(x, axis=1)) >= cosine
-        if a == b:
+    def step(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], same: bool) -> tuple | None:
+        (own, y), (ids, x) = left, right
+        hits = (y @ x.T) / (np.linalg.norm(y, axis=1)[:, None] * np.linalg.norm(x, axis=1)) >= cosine
+        if same:
             np.fill_diagonal(hits, False)
         if not hits.any():
             return None
@@ -131,13 +135,14 @@ def linked_groups(embeddings: DataFrame, cosine: float = 0.9, leaf_rows: int = 2
             others = np.minimum(others, np.where(hits, groups[:, None], none).min(0))
             groups = np.minimum(groups, np.where(hits, others, none).min(1))
         links, theirs = hits.sum(1), hits.sum(0)
-        return (own, links, groups) if a == b else (np.r_[own, ids], np.r_[links, theirs], np.r_[groups, others])
+        return (own, links, groups) if same else (np.r_[own, ids], np.r_[links, theirs], np.r_[groups, others])
 
-    found = write_table(compare(stored, stored, pairs, "node bigint, links bigint, least bigint", ["node", "links", "least"],
-                                begin, step, lambda left: None), "vector-links")
+    groups = max(GROUPS, -(-n * dims * 8 // GROUP_BYTES))
+    found = write_table(compare_groups(stored, pairs, groups, "node bigint, links bigint, least bigint", ["node", "links", "least"],
+                                       step, number), "vector-links")
     linked = found.select("node").distinct()
-    groups = connected_components(linked, found.select(F.col("node").alias("src"), F.col("least").alias("dst")))
-    counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
+    components = connected_components(linked, found.select(F.col("node").alias("src"), F.col("least").alias("dst")))
+    counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     return everyone.join(counts, "node", "left").select(F.col("node").alias("vec_id"), F.coalesce("links", F.lit(0)).alias("n_links"),
                                                         F.coalesce("component", "node").alias("component_id"))
 

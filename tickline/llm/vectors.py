@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "node int, low double, high double, norm double, ids binary, vectors binary"
@@ -42,10 +42,10 @@ def sample(vectors: DataFrame, n: int, dims: int) -> np.ndarray:
 
 
 def blocks(vectors: DataFrame, dims: int, prepare: Callable[[np.ndarray], np.ndarray],
-           place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], rows: int, tasks: int) -> DataFrame:
+           place: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], rows: int, tasks: int, number: str = "float64") -> DataFrame:
     """Vectors sorted by node and distance to its centre, cut into blocks of at most ``rows`` within a node.
 
-    ``prepare`` makes the vectors to store; ``place`` gives their nodes and distances.
+    ``prepare`` makes the vectors to store, as numbers of type ``number``; ``place`` gives their nodes and distances.
     A node with any share of all vectors spreads over as many blocks as it needs.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def blocks(vectors: DataFrame, dims: int, prepare: Callable[[np.ndarray], np.nda
             found = prepare(matrix(b.column(1), dims))
             node, distance = place(found)
             yield pa.RecordBatch.from_arrays([pa.array(node.astype(np.int32)), pa.array(distance), b.column(0),
-                                              pa.array([v.tobytes() for v in found], pa.binary())], ["node", "distance", "vec_id", "vector"])
+                                              pa.array([v.tobytes() for v in found.astype(number)], pa.binary())], ["node", "distance", "vec_id", "vector"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -69,7 +69,7 @@ def blocks(vectors: DataFrame, dims: int, prepare: Callable[[np.ndarray], np.nda
     def block(held: list[tuple]) -> pa.RecordBatch:
         node, distances, ids, vectors = zip(*held)
         data = b"".join(vectors)
-        norm = float(np.sqrt((np.frombuffer(data).reshape(len(ids), -1) ** 2).sum(1).max()))
+        norm = float(np.sqrt((np.frombuffer(data, number).astype(float).reshape(len(ids), -1) ** 2).sum(1).max()))
         columns = [[node[0]], [distances[0]], [distances[-1]], [norm], [np.array(ids, np.int64).tobytes()], [data]]
         types = [pa.int32(), pa.float64(), pa.float64(), pa.float64(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], BLOCK_NAMES)
@@ -79,9 +79,9 @@ def blocks(vectors: DataFrame, dims: int, prepare: Callable[[np.ndarray], np.nda
                  .mapInArrow(cut, BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(ids: bytes, vectors: bytes, number: str = "float64") -> tuple[np.ndarray, np.ndarray]:
     numbers = np.frombuffer(ids, np.int64)
-    return numbers, np.frombuffer(vectors).reshape(len(numbers), -1)
+    return numbers, np.frombuffer(vectors, number).astype(float).reshape(len(numbers), -1)
 
 
 def compare(left: DataFrame, right: DataFrame, pairs: DataFrame, schema: str, names: list[str],
@@ -115,3 +115,42 @@ def compare(left: DataFrame, right: DataFrame, pairs: DataFrame, schema: str, na
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return first.unionByName(rest).repartition("a", "part").sortWithinPartitions("a", "part", F.desc("bound"), "b").mapInArrow(run, schema)
+
+
+def compare_groups(stored: DataFrame, pairs: DataFrame, groups: int, schema: str, names: list[str],
+                   step: Callable[[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], bool], Iterable | None],
+                   number: str = "float64") -> DataFrame:
+    """Run ``step`` on every pair (a, b) of stored blocks, a <= b; it gets the ids and vectors of both and whether they are the same.
+
+    Neighbouring blocks form ``groups``. The pairs between two groups are one task, which
+    holds the first group's blocks and takes the second one's one by one. So a block is sent
+    once to each group, not once to each partner. ``step`` returns columns of result rows.
+    """
+    last = stored.select(F.max(F.shiftright("block", 33))).first()[0] or 0  # the partition in which a block was numbered
+
+    def group(block: str) -> Column:
+        return F.floor(F.shiftright(block, 33) * groups / (last + 1)).cast("int")
+
+    tile = (group("b") * (group("b") + 1) / 2).cast("int") + group("a")  # numbered as in a triangle
+    placed = pairs.select(tile.alias("tile"), "a", "b", (group("a") == group("b")).alias("within"))
+    taken = placed.groupBy("tile", F.col("b").alias("block"), F.col("within").alias("held")).agg(F.collect_list("a").alias("partners"))
+    held = placed.select("tile", F.col("a").alias("block"), F.lit(True).alias("held"), F.array().cast("array<bigint>").alias("partners")).distinct()
+    needed = taken.unionByName(held).groupBy("tile", "block").agg(F.bool_or("held").alias("held"), F.flatten(F.collect_list("partners")).alias("partners"))
+    sent = needed.join(stored.select("block", "ids", "vectors"), "block").select("tile", "block", "held", "partners", "ids", "vectors")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, first = None, {}
+        for batch in batches:
+            for i in range(batch.num_rows):
+                tile, block, keep, partners, ids, vectors = (c[i].as_py() for c in batch.columns)
+                if tile != now:
+                    now, first = tile, {}
+                own = unpacked(ids, vectors, number)
+                if keep:
+                    first[block] = own
+                for a in partners:
+                    columns = step(first[a], own, a == block)
+                    if columns is not None:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    return sent.repartitionById(groups * (groups + 1) // 2, "tile").sortWithinPartitions("tile", "block").mapInArrow(run, schema)
