@@ -206,6 +206,12 @@ def test_sums_of_a_pair_do_not_grow_with_its_dates(spark, monkeypatch, statistic
     assert seen[0].count() <= correlation.TASKS + 1
 
 
+def test_rows_of_pairs_are_not_shuffled(spark):
+    aligned = spark.createDataFrame([("A", at(0), 1.0)], "symbol string, time timestamp_ntz, returns double")
+    plan = correlation.correlation_matrix(aligned, tickers=9000)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("form", ["returns", "bars"])
 def test_rows_filled_in_are_not_shuffled(spark, form):
     bars = spark.createDataFrame([("A", at(0), 1.0, 1.0, 1.0, 1.0, 1)], "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long")
