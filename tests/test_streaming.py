@@ -186,7 +186,7 @@ def test_a_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monk
     land(spark, landing, [LATER], start=len(BATCHES))
 
     def stop(spark, staged, root, name, *args):  # the old partitions are gone, the new ones not in place yet
-        for folder in (tmp_path / "out" / "bars").glob("symbol=AAA"):
+        for folder in [next((tmp_path / "out" / "bars").glob("date=*"))]:
             folder.rename(tmp_path / "removed")
         raise InterruptedError
 
@@ -199,6 +199,14 @@ def test_a_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monk
     assert {tuple(r) for r in bars.read_upserted_bars(spark, out).collect()} == {tuple(r) for r in want.select(*bars.UPSERT_COLUMNS).collect()}
 
 
+def test_a_batch_writes_one_folder_per_date(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, BATCHES)
+    run_to_end(bars.ingest_upserts(spark, landing, out))
+    dates = {r["time"].date() for r in bars.read_upserted_bars(spark, out).collect()}
+    assert {p.name for p in (tmp_path / "out" / "bars").iterdir() if p.is_dir()} == {f"date={d}" for d in dates}
+
+
 def test_upserts_read_only_the_dates_of_a_batch(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(spark, landing, BATCHES)

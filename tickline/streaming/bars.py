@@ -28,7 +28,7 @@ UPSERT_BARS_SCHEMA = T.StructType(schema.BARS.fields[:] + [T.StructField("ingest
 UPSERT_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume", "ingested_at"]
 
 
-PARTITIONS = ("symbol", "date")
+PARTITIONS = ("date",)  # with the symbol too, a batch would write as many folders as it has tickers and dates
 
 
 def returns_log(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
@@ -78,22 +78,21 @@ def read_upserted_bars(spark: SparkSession, out: str, name: str = "bars") -> Dat
 
 
 def upsert_bars(spark: SparkSession, incoming: DataFrame, out: str, name: str = "bars") -> None:
-    """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by (symbol, date).
+    """Merge clean rows (with ingested_at) into dataset ``name``, partitioned by date and sorted by symbol and time.
 
-    Only (symbol, date) partitions where an incoming row beats the stored one
-    are rewritten; repeats of stored rows change nothing. New partitions are written
-    whole before they take the old ones' place, so a stop loses no row.
+    Only dates on which an incoming row beats the stored one are rewritten; repeats of
+    stored rows change nothing. New partitions are written whole before they take the
+    old ones' place, so a stop loses no row.
     """
     checkpoint_root(spark)
     sinks.finish_replacing(spark, out, name, UPSERT_BARS_SCHEMA, PARTITIONS)
     incoming = incoming.withColumn("date", F.to_date("time"))
-    touched = incoming.select("symbol", "date").distinct()
-    current = stored_bars(spark, out, name, dates_of(touched.select("date"))).join(touched, ["symbol", "date"], "left_semi")
+    current = stored_bars(spark, out, name, dates_of(incoming.select("date")))
     winners = clean.winning_rows(current, incoming).checkpoint()
-    changed = winners.select("symbol", "date").distinct()
-    kept = current.join(changed, ["symbol", "date"], "left_semi")
-    merged = clean.merge_latest(kept, winners).withColumn("date", F.to_date("time"))
-    sinks.replace_partitions(merged.select(UPSERT_BARS_SCHEMA.fieldNames()), out, name, PARTITIONS, ("time",))
+    changed = dates_of(winners.select("date"))
+    merged = clean.merge_latest(stored_bars(spark, out, name, changed), winners).withColumn("date", F.to_date("time"))
+    if changed:
+        sinks.replace_partitions(merged.select(UPSERT_BARS_SCHEMA.fieldNames()), out, name, PARTITIONS, ("symbol", "time"))
 
 
 def ingest_upserts(spark: SparkSession, landing: str, out: str, trigger: dict | None = None,
@@ -225,7 +224,7 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
               files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep dataset ``aligned`` equal to the alignment of all bars landed so far.
 
-    Each micro-batch upserts its rows into ``bars`` (partitioned by symbol and
+    Each micro-batch upserts its rows into ``bars`` (partitioned by
     date), then recomputes the alignment only for the timeline dates whose
     matches its bars can change (a bar at time b serves timeline times in
     [b - tolerance, b]), and replaces those date partitions. A batch that stopped
