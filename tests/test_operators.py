@@ -5,9 +5,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tickline.functions.columns import parse_whole
 from tickline.operators import align, asof, clean, correlation, reconcile, series
@@ -212,6 +214,38 @@ def test_rows_of_pairs_are_not_shuffled(spark):
     assert plan.index("MapInArrow") < plan.index("Exchange")
 
 
+def test_values_of_many_tickers_are_sent_together(spark, monkeypatch):
+    def received(batches):
+        n = sum(b.num_rows for b in batches)
+        yield pa.RecordBatch.from_pylist([{"n": n}], pa.schema([("symbol", pa.string()), ("other", pa.string()), ("n", pa.int64()),
+            *[(c, pa.float64()) for c in correlation.SUMS[1:]], ("period", pa.int32())]))
+
+    monkeypatch.setattr(correlation, "_add_dates", received)
+    rows = [(f"T{i}", at(86400 * d), float(i)) for i in range(200) for d in range(2)]
+    aligned = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, returns double")
+    sent, dates, blocks = correlation.daily_pair_sums(aligned, 200).agg(F.sum("n")).first()[0], 2, 5
+    assert 0 < sent <= dates * blocks * blocks
+
+
+@pytest.mark.parametrize("times", [4, 3000])
+def test_shared_times_add_up_for_busy_and_rare_tickers(times):
+    rng = np.random.default_rng(5)
+    left, right = (np.where(rng.random((times, 30)) < 4 / times, rng.normal(size=(times, 30)), np.nan) for _ in range(2))
+
+    def as_rows(m):
+        at_time, place = np.nonzero(~np.isnan(m))
+        return at_time, place, m[at_time, place]
+
+    total = np.zeros((6, 40, 35))
+    correlation._add_shared(total, as_rows(left), as_rows(right))
+    for i in range(30):
+        for j in range(30):
+            both = ~np.isnan(left[:, i]) & ~np.isnan(right[:, j])
+            x, y = left[both, i], right[both, j]
+            assert np.allclose(total[:, i, j], [len(x), x.sum(), y.sum(), (x * x).sum(), (y * y).sum(), (x * y).sum()])
+    assert not total[:, 30:].any() and not total[:, :, 30:].any()
+
+
 @pytest.mark.parametrize("form", ["returns", "bars"])
 def test_rows_filled_in_are_not_shuffled(spark, form):
     bars = spark.createDataFrame([("A", at(0), 1.0, 1.0, 1.0, 1.0, 1)], "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long")
