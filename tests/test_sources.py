@@ -120,6 +120,20 @@ def test_republish_touches_only_chosen_partitions(spark, tmp_path):
     assert sorted((r["symbol"], r["n"], r["c"]) for r in got) == [("AAA", 3, 1.0), ("BBB", 3, 9.0)]
 
 
+def test_rows_without_a_time_are_computed_once_when_published(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.range(100).select(F.concat(F.lit("S"), F.col("id") % 3).alias("symbol"), F.col("id").alias("n"))
+    path = sinks.publish_table(pairs.mapInArrow(count, pairs.schema), str(tmp_path), "pairs")
+    assert computed.value == 100
+    assert sorted((r["symbol"], r["n"]) for r in spark.read.parquet(path).collect()) == sorted((f"S{i % 3}", i) for i in range(100))
+
+
 def test_lookup_reads_one_partition(spark, tmp_path):
     rows = [("AAA", dt.datetime(2018, 1, 2, 9, 30), 1.0, 1.0, 1.0, 1.0, 1), ("BBB", dt.datetime(2018, 1, 2, 9, 30), 1.0, 1.0, 1.0, 1.0, 1)]
     sinks.publish_table(spark.createDataFrame(rows, schema.BARS), str(tmp_path), "bars")
