@@ -246,6 +246,14 @@ def test_shared_times_add_up_for_busy_and_rare_tickers(times):
     assert not total[:, 30:].any() and not total[:, :, 30:].any()
 
 
+def test_timeline_is_sent_in_few_rows(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(align.F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    returns = spark.createDataFrame([("A", at(60 * m), float(m)) for m in range(600)], "symbol string, time timestamp_ntz, returns double")
+    assert align.align_returns(returns.select("time"), returns).count() == 600
+    assert sum(df.count() for df in sent) <= 600 / 15 + 2
+
+
 @pytest.mark.parametrize("form", ["returns", "bars"])
 def test_rows_filled_in_are_not_shuffled(spark, form):
     bars = spark.createDataFrame([("A", at(0), 1.0, 1.0, 1.0, 1.0, 1)], "symbol string, time timestamp_ntz, open double, high double, low double, close double, volume long")
