@@ -179,6 +179,19 @@ def test_alignment_is_completed_after_a_stop_between_its_writes(spark, tmp_path)
     assert aligned[0] == aligned[1]
 
 
+def test_alignment_writes_few_files_for_each_date(spark, tmp_path):
+    """Tasks that each hold all dates would write a file for every date and task."""
+    landing, out, days = str(tmp_path / "landing"), str(tmp_path / "out"), 12
+    land(spark, landing, [[(f"{s}.csv", m(1440 * d), 1.0, 1.0, 1.0, 1.0, 1.0, m(1440 * d + 1)) for d in range(days) for s in ["AAA", *range(40)]]])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_to_end(bars.alignment(spark, landing, out, "AAA"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert bars.read_aligned(spark, out).count() == 41 * days
+    assert len(_parquet_files(os.path.join(out, "aligned"))) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monkeypatch):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(spark, landing, BATCHES)

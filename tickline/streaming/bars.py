@@ -247,8 +247,7 @@ def alignment(spark: SparkSession, landing: str, out: str, reference_symbol: str
         aligned = align.align_returns(timeline, returns, tolerance_seconds).withColumn("date", F.to_date("time"))
         checkpoint_root(spark)
         aligned = aligned.checkpoint()
-        aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date") \
-               .parquet(sinks.dataset_path(out, "aligned"))
+        sinks.publish_table(aligned, out, "aligned", ("date",))  # sorts by date first: else every task writes a file for each date
 
     writer = raw.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_path(out, "aligned"))
     return start(writer, trigger)
