@@ -101,6 +101,12 @@ def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath) if s.isFile()]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def create_file(spark: SparkSession, path: str) -> None:
     """Create an empty file, which other jobs see at once or not at all."""
     fs, hpath = _file_system(spark, path)
