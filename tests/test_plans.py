@@ -35,6 +35,11 @@ def test_asof_join_spreads_by_time_bucket(spark):
     assert "SinglePartition" not in plan and "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
+def test_reference_closes_are_matched_without_grouping_the_bars_again(spark):
+    plan = final_plan(batch.asof_reference_close(spark, data_root("sf0.001")))
+    assert "Join" in plan and "Aggregate" not in plan.split("Join")[0]
+
+
 def test_correlation_aligns_once_and_joins_no_pairs(spark):
     plan = final_plan(batch.correlation_matrix(spark, data_root("sf0.001")))
     assert plan.count("FlatMapGroupsInArrow") == 1 and plan.count("Join") <= 2

@@ -44,14 +44,14 @@ def asof_join_forward(left: DataFrame, right: DataFrame, tolerance_seconds: int
     match. Left rows are kept one for one.
 
     With ``left_key`` (columns unique over the left rows, including the time)
-    the match is an outer equi-join on (keys, bucket) followed by a ``min_by``
-    per left key, which keeps the left side's existing partitioning when the
-    right side is small enough to broadcast; otherwise the union-and-scan
-    described above runs.
+    the match is an outer equi-join on (keys, bucket) with one right row per bucket,
+    which holds the bucket's right rows as an array. Left rows are moved once at most, and stay
+    in place when the right side is small enough to broadcast; otherwise the
+    union-and-scan described above runs.
     """
     if left_key:
         return _asof_by_join(left, right, tolerance_seconds, list(by), left_time, right_time,
-                             dict(right_cols or {}), match_time, list(left_key))
+                             dict(right_cols or {}), match_time)
     by = list(by)
     right_cols = dict(right_cols or {})
     width = max(int(tolerance_seconds), 1)
@@ -106,29 +106,24 @@ def join_on_time(left: DataFrame, right: DataFrame, by: Sequence[str] = (), time
 
 
 def _asof_by_join(left: DataFrame, right: DataFrame, tolerance_seconds: int, by: list[str], left_time: str,
-                  right_time: str, right_cols: dict[str, str], match_time: str, left_key: list[str]) -> DataFrame:
+                  right_time: str, right_cols: dict[str, str], match_time: str) -> DataFrame:
     width = max(int(tolerance_seconds), 1)
     tol_us = int(tolerance_seconds) * 1_000_000
+    keys = [f"_rk_{k}" for k in by]
     r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in by], F.col(right_time).alias("_rt"),
                      *[F.col(c).alias(f"_rv_{i}") for i, c in enumerate(right_cols)])
     r = r.where(F.col("_rt").isNotNull())
-    for k in by:
-        r = r.where(F.col(f"_rk_{k}").isNotNull())
+    for k in keys:
+        r = r.where(F.col(k).isNotNull())
     value_names = [f"_rv_{i}" for i in range(len(right_cols))]
-    r = _dedupe_right(r, [f"_rk_{k}" for k in by], "_rt", value_names)
-    r = r.select("*", micros_since_1970("_rt").alias("_ru"),
-                 F.explode(F.array(time_bucket("_rt", width), time_bucket("_rt", width) - 1)).alias("_b"))
+    r = _dedupe_right(r, keys, "_rt", value_names)
+    buckets = F.array(time_bucket("_rt", width), time_bucket("_rt", width) - 1)
+    # Times are unique within the keys, so the least struct is the one with the least time.
+    near = F.collect_list(F.struct(micros_since_1970("_rt").alias("us"), F.col("_rt").alias("t"), *value_names)).alias("_near")
+    r = r.withColumn("_rb", F.explode(buckets)).groupBy(*keys, "_rb").agg(near)
     lft = left.select("*", micros_since_1970(left_time).alias("_lu"), time_bucket(left_time, width).alias("_b"))
-    cond = [lft["_b"] == r["_b"], r["_ru"] >= lft["_lu"], r["_ru"] - lft["_lu"] <= F.lit(tol_us)]
-    cond += [lft[k] == r[f"_rk_{k}"] for k in by]
-    joined = lft.join(r, cond, "left")
-    others = [c for c in left.columns if c not in left_key]
-    agg = joined.groupBy(*[lft[k] for k in left_key]).agg(
-        *[F.first(lft[c]).alias(c) for c in others],
-        F.min("_ru").alias("_best"),
-        F.min_by(F.struct(F.col("_rt").alias("t"), *[F.col(v) for v in value_names]), F.col("_ru")).alias("_m"))
-    out = [F.col(c) for c in left.columns]
-    out.append(F.when(F.col("_best").isNotNull(), F.col("_m.t")).alias(match_time))
-    for i, (_, name) in enumerate(right_cols.items()):
-        out.append(F.when(F.col("_best").isNotNull(), F.col(f"_m._rv_{i}")).alias(name))
-    return agg.select(*out)
+    joined = lft.join(r, [lft["_b"] == r["_rb"], *[lft[k] == r[f"_rk_{k}"] for k in by]], "left")
+    within = F.filter("_near", lambda m: (m.us >= F.col("_lu")) & (m.us - F.col("_lu") <= F.lit(tol_us)))
+    matched = joined.select(*[lft[c] for c in left.columns], F.array_min(within).alias("_m"))
+    return matched.select(*left.columns, F.col("_m.t").alias(match_time),
+                          *[F.col(f"_m._rv_{i}").alias(name) for i, name in enumerate(right_cols.values())])
