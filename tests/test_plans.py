@@ -40,6 +40,17 @@ def test_reference_closes_are_matched_without_grouping_the_bars_again(spark):
     assert "Join" in plan and "Aggregate" not in plan.split("Join")[0]
 
 
+@pytest.mark.parametrize("name", ["beta_to_reference"])
+def test_one_ticker_against_all_sorts_no_rows_for_the_join(spark, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a reference ticker too large to broadcast
+    try:
+        plan = final_plan(getattr(batch, name)(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_correlation_aligns_once_and_joins_no_pairs(spark):
     plan = final_plan(batch.correlation_matrix(spark, data_root("sf0.001")))
     assert plan.count("FlatMapGroupsInArrow") == 1 and plan.count("Join") <= 2
