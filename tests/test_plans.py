@@ -40,7 +40,7 @@ def test_reference_closes_are_matched_without_grouping_the_bars_again(spark):
     assert "Join" in plan and "Aggregate" not in plan.split("Join")[0]
 
 
-@pytest.mark.parametrize("name", ["beta_to_reference"])
+@pytest.mark.parametrize("name", ["beta_to_reference", "correlate_with", "lead_lag_to_reference"])
 def test_one_ticker_against_all_sorts_no_rows_for_the_join(spark, name):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a reference ticker too large to broadcast
